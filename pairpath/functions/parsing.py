@@ -31,7 +31,7 @@ def rating_line(line: Column) -> Column:
     Fields 1 and 2 are kept exactly as written; fields 4 and later are ignored.
     """
     fields = F.split(line, "::", -1)
-    raw = fields.getItem(2)
+    raw = F.get(fields, 2)
     trimmed = F.regexp_replace(raw, r"^[ \t\r]+|[ \t\r]+$", "")
     rating = F.when(trimmed.rlike(_INTEGER), trimmed.try_cast("int"))
     enough = F.size(fields) >= 3
@@ -43,8 +43,8 @@ def rating_line(line: Column) -> Column:
     )
     return F.struct(
         valid.alias("valid"),
-        F.when(valid, fields.getItem(0)).alias("user_id"),
-        F.when(valid, fields.getItem(1)).alias("movie_id"),
+        F.when(valid, F.get(fields, 0)).alias("user_id"),
+        F.when(valid, F.get(fields, 1)).alias("movie_id"),
         F.when(valid, rating).alias("rating"),
         reason.alias("reason"),
     )
@@ -61,7 +61,7 @@ def edge_line(line: Column) -> Column:
     cleaned = F.regexp_replace(F.regexp_replace(line, "\r$", ""), ",+$", "")
     fields = F.split(cleaned, ",", -1)
     n = F.size(fields)
-    raw = F.regexp_replace(fields.getItem(2), r"^ +| +$", "")
+    raw = F.regexp_replace(F.get(fields, 2), r"^ +| +$", "")
     parsed = F.when(raw.rlike(_INTEGER), raw.try_cast("bigint"))
     is_edge = n == 3
     ok_weight = parsed.isNotNull() & (parsed >= 1)
@@ -74,8 +74,8 @@ def edge_line(line: Column) -> Column:
     )
     return F.struct(
         valid.alias("valid"),
-        F.when(valid, fields.getItem(0)).alias("src"),
-        F.when(valid, fields.getItem(1)).alias("dst"),
+        F.when(valid, F.get(fields, 0)).alias("src"),
+        F.when(valid, F.get(fields, 1)).alias("dst"),
         F.when(valid & is_edge, parsed).alias("weight"),
         reason.alias("reason"),
     )

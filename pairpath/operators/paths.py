@@ -119,7 +119,7 @@ def shortest_path_state(
             )
             least = candidates.groupBy("source", "node").agg(F.min("best").alias("best"))
             frontier = (
-                least.join(start, ["source", "node"])
+                least.join(start, ["source", "node"], "left")
                 .where(F.col("_old").isNull() | (F.col("best") < F.col("_old")))
                 .select("source", "node", "best")
             )
