@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pairpath.operators import approx, components, graph, model, pagerank, paths, ratings, routes, similarity, stats
-from pairpath.plans import reports
-from pairpath.session import configure
+from pairpath.plans import incremental, jobs, reports
+from pairpath.session import configure, scratch_path
 from pairpath.sources import lines, tables
 
 
@@ -260,3 +260,60 @@ def strongly_connected_components(spark: SparkSession, folder: str) -> DataFrame
 
 def vertex_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return pagerank.vertex_pagerank(_links(spark, folder))
+
+
+# Jobs that write their outputs ----------------------------------------------------------
+# Each run writes under a fresh folder below the session's checkpoint folder.
+
+def rating_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return jobs.ingest_ratings(spark, tables.rating_lines(spark, folder),
+                               scratch_path(spark, "rating-ingest"))
+
+
+def edge_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return jobs.ingest_edges(spark, tables.edge_lines(spark, folder),
+                             scratch_path(spark, "edge-ingest"))
+
+
+def co_rating_job(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return jobs.co_rating_job(spark, tables.rating_lines(spark, folder),
+                              scratch_path(spark, "co-rating-job"), strict=False)
+
+
+def co_rating_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    numbered = reports.write_co_ratings(_ratings(spark, folder),
+                                        scratch_path(spark, "co-rating-report"))
+    return numbered.select("item_1", "item_2", "line")
+
+
+def shortest_path_job(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return jobs.shortest_path_job(spark, "HUB1", tables.edge_lines(spark, folder),
+                                  scratch_path(spark, "shortest-path-job"), strict=False)
+
+
+# Incremental maintenance ------------------------------------------------------------------
+# Batches are cut by arrival time at quarter boundaries; each run starts a fresh table.
+
+QUARTERS = [f"{y}-{m:02d}-01 00:00:00" for y in (2024, 2025, 2026, 2027) for m in (1, 4, 7, 10)][1:]
+
+
+def histories_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.histories_upsert(spark, _ratings(spark, folder),
+                                        scratch_path(spark, "histories"), QUARTERS)
+
+
+def latest_rating_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    # Newest batches first: the merge gives the same table in any order.
+    order = list(range(len(QUARTERS), -1, -1))
+    return incremental.latest_rating_upsert(spark, _ratings(spark, folder),
+                                            scratch_path(spark, "latest"), QUARTERS, order)
+
+
+def co_rating_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return incremental.co_rating_incremental(spark, tables.rating_lines(spark, folder),
+                                             scratch_path(spark, "co-ratings"))
