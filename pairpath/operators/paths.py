@@ -63,6 +63,8 @@ def shortest_path_state(
     on_round=None,
     hops_per_round: int = 1,
     with_paths: bool = True,
+    initial: DataFrame | None = None,
+    restart_from: DataFrame | None = None,
 ) -> DataFrame:
     """Best routes from each source: (source, node, distance, hops, path, round).
 
@@ -78,6 +80,10 @@ def shortest_path_state(
     Without ``with_paths`` routes are ranked by (distance, hops) only and ``path`` is
     NULL, which keeps the state small when only distances are wanted.
 
+    ``initial`` (source, node, distance, hops, path) continues from stored routes after
+    edges were added: relaxation restarts from the stored vertices listed in
+    ``restart_from`` (one ``node`` column), typically the start points of the new edges.
+
     A route's rank is the struct (distance, hops, path): least weight, then fewest
     edges, then the smallest vertex sequence. Extending two routes by the same edge keeps
     their order, so relaxation converges to the least struct for every vertex. Within a
@@ -94,6 +100,16 @@ def shortest_path_state(
     route = F.struct(*route_fields)
     state = srcs.select("source", F.col("source").alias("node"), route.alias("best"),
                         F.lit(0).alias("round"))
+    if initial is not None:
+        stored = initial.select(
+            "source", "node",
+            F.struct("distance", "hops", *(["path"] if with_paths else [])).alias("best"),
+        )
+        marked = stored.join(restart_from.select("node").distinct().withColumn("_go", F.lit(True)),
+                             "node", "left")
+        stored = marked.select("source", "node", "best",
+                               F.when(F.col("_go"), 0).otherwise(-1).alias("round"))
+        state = stored.unionByName(state.join(stored.select("source", "node"), ["source", "node"], "left_anti"))
     state = cut_lineage(state.repartition(n_parts, "source", "node"))
     steps = 0
     rounds = 0

@@ -239,3 +239,22 @@ def co_rating_incremental(spark: SparkSession, lines: DataFrame, path: str,
     if not _exists(spark, f"{path}/co_ratings/data"):
         return spark.createDataFrame([], _CO)
     return read_table(spark, f"{path}/co_ratings")
+
+
+def upsert_by_key(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Replace the stored rows that share a key with ``rows`` and add the new keys.
+
+    ``rows`` carry complete values (not increments), so applying them twice is harmless.
+    """
+    rows = cut_lineage(rows.withColumn("bucket", _bucket(*keys)))
+    touched = rows.select("bucket").distinct()
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields if f.name != "bucket")
+    old = _read_buckets(spark, path, schema, touched)
+    kept = old.join(rows.select("bucket", *keys), ["bucket", *keys], "left_anti")
+    _overwrite_buckets(kept.unionByName(rows.select(*old.columns)), path)
+
+
+def stored_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if not _exists(spark, f"{path}/data"):
+        return spark.createDataFrame([], schema)
+    return read_table(spark, path)
