@@ -12,10 +12,10 @@ exactly k edges, so taking the least (distance, path) within a round and only *s
 improvements across rounds yields exactly that order.
 
 Many start vertices run in one pass: ``source`` is part of every key, so the work of all
-sources shares each join and shuffle. The state is checkpointed every round, which
+sources shares each join and shuffle. The state is written out every round, which
 cuts the lineage (the plan would otherwise double each round). Only the number of
 improved vertices returns to the Python driver, through an observed metric of the
-checkpoint job itself.
+writing job itself.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pairpath.operators.graph import checked_links, edges as real_edges, vertices
-from pairpath.session import cut_lineage
+from pairpath.session import cut_lineage, drop_staged, stage_table
 
 HUBS = [f"HUB{i}" for i in range(1, 9)]
 
@@ -61,7 +61,6 @@ def shortest_path_state(
     max_rounds: int | None = None,
     fail_at_limit: bool = False,
     on_round=None,
-    hops_per_round: int = 1,
     with_paths: bool = True,
     initial: DataFrame | None = None,
     restart_from: DataFrame | None = None,
@@ -72,11 +71,9 @@ def shortest_path_state(
     distance 0. ``sources`` is a vertex name, a list of names or a one-column DataFrame
     of names.
 
-    ``max_rounds`` bounds the number of edges a walk may use (the relaxation steps);
-    ``fail_at_limit`` makes reaching it an error instead of a cut-off. Each Spark round
-    runs ``hops_per_round`` relaxation steps before the state is merged and checkpointed,
-    so the number of checkpoints is the number of steps divided by that factor.
-    ``on_round(step, improved)`` is called after every checkpoint with the last step.
+    ``max_rounds`` bounds the number of edges a walk may use (one edge per round);
+    ``fail_at_limit`` makes reaching it an error instead of a cut-off.
+    ``on_round(round, improved)`` is called after every round.
     Without ``with_paths`` routes are ranked by (distance, hops) only and ``path`` is
     NULL, which keeps the state small when only distances are wanted.
 
@@ -86,9 +83,11 @@ def shortest_path_state(
 
     A route's rank is the struct (distance, hops, path): least weight, then fewest
     edges, then the smallest vertex sequence. Extending two routes by the same edge keeps
-    their order, so relaxation converges to the least struct for every vertex. Within a
-    round, candidates are compared with the state at the start of the round; the merge
-    takes the least struct over all steps.
+    their order, so relaxation converges to the least struct for every vertex.
+
+    Each round is one Spark job: the new state is written as a staged Parquet table
+    (cutting the lineage), and the number of improved vertices is an observed metric of
+    that same job.
     """
     spark = links.sparkSession
     n_parts = _partitions(spark)
@@ -110,57 +109,44 @@ def shortest_path_state(
         stored = marked.select("source", "node", "best",
                                F.when(F.col("_go"), 0).otherwise(-1).alias("round"))
         state = stored.unionByName(state.join(stored.select("source", "node"), ["source", "node"], "left_anti"))
-    state = cut_lineage(state.repartition(n_parts, "source", "node"))
-    steps = 0
+    state, staged = stage_table(state, "routes")
     rounds = 0
     while True:
-        if max_rounds is not None and steps >= max_rounds:
+        if max_rounds is not None and rounds >= max_rounds:
             if fail_at_limit:
-                raise RuntimeError(f"shortest paths did not converge in {max_rounds} steps")
+                raise RuntimeError(f"shortest paths did not converge in {max_rounds} rounds")
             break
-        n_steps = hops_per_round if max_rounds is None else min(hops_per_round, max_rounds - steps)
         rounds += 1
         frontier = state.where(F.col("round") == rounds - 1).select("source", "node", "best")
-        start = state.select("source", "node", F.col("best").alias("_old"))
-        found = []
-        for _ in range(n_steps):
-            fields = [
-                (F.col("best.distance") + F.col("weight")).alias("distance"),
-                (F.col("best.hops") + 1).alias("hops"),
-            ]
-            if with_paths:
-                fields.append(F.array_append(F.col("best.path"), F.col("dst")).alias("path"))
-            candidates = frontier.join(graph, frontier["node"] == graph["src"]).select(
-                "source", F.col("dst").alias("node"), F.struct(*fields).alias("best")
-            )
-            least = candidates.groupBy("source", "node").agg(F.min("best").alias("best"))
-            frontier = (
-                least.join(start, ["source", "node"], "left")
-                .where(F.col("_old").isNull() | (F.col("best") < F.col("_old")))
-                .select("source", "node", "best")
-            )
-            found.append(frontier)
-        steps += n_steps
-        merged_candidates = found[0]
-        for f in found[1:]:
-            merged_candidates = merged_candidates.unionByName(f)
-        news = merged_candidates.groupBy("source", "node").agg(F.min("best").alias("_new"))
+        fields = [
+            (F.col("best.distance") + F.col("weight")).alias("distance"),
+            (F.col("best.hops") + 1).alias("hops"),
+        ]
+        if with_paths:
+            fields.append(F.array_append(F.col("best.path"), F.col("dst")).alias("path"))
+        candidates = frontier.join(graph, frontier["node"] == graph["src"]).select(
+            "source", F.col("dst").alias("node"), F.struct(*fields).alias("best")
+        )
+        news = candidates.groupBy("source", "node").agg(F.min("best").alias("_new"))
         merged = state.join(news, ["source", "node"], "full")
         better = F.col("_new").isNotNull() & (
             F.col("best").isNull() | (F.col("_new") < F.col("best"))
         )
         watch = Observation(f"round-{rounds}")
-        state = cut_lineage(
+        nxt, nxt_staged = stage_table(
             merged.select(
                 "source",
                 "node",
                 F.when(better, F.col("_new")).otherwise(F.col("best")).alias("best"),
                 F.when(better, F.lit(rounds)).otherwise(F.col("round")).alias("round"),
-            ).observe(watch, F.count_if(F.col("round") == rounds).alias("improved"))
+            ).observe(watch, F.count_if(F.col("round") == rounds).alias("improved")),
+            "routes",
         )
         count = watch.get["improved"]
+        drop_staged(spark, staged)
+        state, staged = nxt, nxt_staged
         if on_round is not None:
-            on_round(steps, count)
+            on_round(rounds, count)
         if count == 0:
             break
     path = F.col("best.path") if with_paths else F.lit(None).cast("array<string>")
