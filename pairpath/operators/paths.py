@@ -12,10 +12,10 @@ exactly k edges, so taking the least (distance, path) within a round and only *s
 improvements across rounds yields exactly that order.
 
 Many start vertices run in one pass: ``source`` is part of every key, so the work of all
-sources shares each join and shuffle. The state is written out every round, which
+sources shares each join and shuffle. The state is checkpointed every round, which
 cuts the lineage (the plan would otherwise double each round). Only the number of
 improved vertices returns to the Python driver, through an observed metric of the
-writing job itself.
+checkpoint job itself.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pairpath.operators.graph import checked_links, edges as real_edges, vertices
-from pairpath.session import cut_lineage, drop_staged, stage_table
+from pairpath.session import cut_lineage
 
 HUBS = [f"HUB{i}" for i in range(1, 9)]
 
@@ -85,9 +85,8 @@ def shortest_path_state(
     edges, then the smallest vertex sequence. Extending two routes by the same edge keeps
     their order, so relaxation converges to the least struct for every vertex.
 
-    Each round is one Spark job: the new state is written as a staged Parquet table
-    (cutting the lineage), and the number of improved vertices is an observed metric of
-    that same job.
+    Each round checkpoints the new state (cutting the lineage); the number of improved
+    vertices is an observed metric of that same job.
     """
     spark = links.sparkSession
     n_parts = _partitions(spark)
@@ -109,7 +108,7 @@ def shortest_path_state(
         stored = marked.select("source", "node", "best",
                                F.when(F.col("_go"), 0).otherwise(-1).alias("round"))
         state = stored.unionByName(state.join(stored.select("source", "node"), ["source", "node"], "left_anti"))
-    state, staged = stage_table(state, "routes")
+    state = cut_lineage(state)
     rounds = 0
     while True:
         if max_rounds is not None and rounds >= max_rounds:
@@ -133,18 +132,15 @@ def shortest_path_state(
             F.col("best").isNull() | (F.col("_new") < F.col("best"))
         )
         watch = Observation(f"round-{rounds}")
-        nxt, nxt_staged = stage_table(
+        state = cut_lineage(
             merged.select(
                 "source",
                 "node",
                 F.when(better, F.col("_new")).otherwise(F.col("best")).alias("best"),
                 F.when(better, F.lit(rounds)).otherwise(F.col("round")).alias("round"),
-            ).observe(watch, F.count_if(F.col("round") == rounds).alias("improved")),
-            "routes",
+            ).observe(watch, F.count_if(F.col("round") == rounds).alias("improved"))
         )
         count = watch.get["improved"]
-        drop_staged(spark, staged)
-        state, staged = nxt, nxt_staged
         if on_round is not None:
             on_round(rounds, count)
         if count == 0:

@@ -61,22 +61,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-def stage_table(df: DataFrame, name: str) -> tuple[DataFrame, str]:
-    """Write ``df`` as Parquet to a fresh folder under the checkpoint root and read it back.
-
-    One job materializes the frame and cuts its lineage (the returned frame is a plain
-    scan); observations attached to ``df`` complete with that job. Returns the frame and
-    the folder, which the caller may drop with ``drop_staged`` once it is not needed.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path), path
-
-
-def drop_staged(spark: SparkSession, path: str) -> None:
-    """Delete a folder made by ``stage_table`` in this run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
