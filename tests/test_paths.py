@@ -67,8 +67,9 @@ def test_weight_below_one_fails(spark):
 def test_edge_text_parsing(spark, tmp_path):
     f = tmp_path / "g.txt"
     f.write_text("A,B,3,\nA,B\nA,B,3,9\n")
-    got = sorted((r.src, r.dst, r.weight) for r in read_edges(spark, str(f)).collect())
-    assert got == sorted([("A", "B", 3), ("A", "B", None), ("A", "B", None)])
+    got = sorted(((r.src, r.dst, r.weight) for r in read_edges(spark, str(f)).collect()),
+                 key=lambda t: (t[2] is None, t[2] or 0))
+    assert got == [("A", "B", 3), ("A", "B", None), ("A", "B", None)]
     bad = tmp_path / "bad.txt"
     bad.write_text("A,B,x\n")
     with pytest.raises(Exception, match="invalid line"):
