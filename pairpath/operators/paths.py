@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pairpath.operators.graph import checked_links, edges as real_edges, vertices
-from pairpath.session import cut_lineage
+from pairpath.session import bucketed_table, cut_lineage
 
 HUBS = [f"HUB{i}" for i in range(1, 9)]
 
@@ -90,7 +90,9 @@ def shortest_path_state(
     """
     spark = links.sparkSession
     n_parts = _partitions(spark)
-    graph = cut_lineage(routing_edges(links).repartition(n_parts, "src"))
+    # The edges are joined every round: bucketed by src they stay in place, and only the
+    # frontier moves to them.
+    graph = bucketed_table(routing_edges(links), ["src"], "edges", n_parts)
     srcs = _sources_frame(spark, sources).distinct()
     route_fields = [F.lit(0).cast("bigint").alias("distance"), F.lit(0).alias("hops")]
     if with_paths:

@@ -61,3 +61,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
+
+
+def bucketed_table(df: DataFrame, keys: list[str], name: str, buckets: int | None = None) -> DataFrame:
+    """Write ``df`` as a bucketed, sorted table under the checkpoint root and read it back.
+
+    Joins on exactly ``keys`` then read the table in place: the other side is shuffled
+    into the same buckets and this side is neither shuffled nor re-sorted, which is what
+    an iterative job wants for the large, unchanging side it joins every round.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"pairpath_{name}_{uuid.uuid4().hex[:12]}"
+    (
+        df.write.bucketBy(n, *keys).sortBy(*keys)
+        .option("path", scratch_path(spark, name))
+        .saveAsTable(table)
+    )
+    return spark.table(table)
