@@ -64,6 +64,7 @@ def shortest_path_state(
     with_paths: bool = True,
     initial: DataFrame | None = None,
     restart_from: DataFrame | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Best routes from each source: (source, node, distance, hops, path, round).
 
@@ -81,6 +82,11 @@ def shortest_path_state(
     edges were added: relaxation restarts from the stored vertices listed in
     ``restart_from`` (one ``node`` column), typically the start points of the new edges.
 
+    With a single source and a ``target``, only the target's route is wanted: vertices
+    whose distance already reaches the target's best distance are not expanded, and the
+    search stops as soon as no frontier vertex is closer than that. Later rounds only
+    add edges and weights are positive, so nothing pruned could improve the target.
+
     A route's rank is the struct (distance, hops, path): least weight, then fewest
     edges, then the smallest vertex sequence. Extending two routes by the same edge keeps
     their order, so relaxation converges to the least struct for every vertex.
@@ -112,6 +118,7 @@ def shortest_path_state(
         state = stored.unionByName(state.join(stored.select("source", "node"), ["source", "node"], "left_anti"))
     state = cut_lineage(state)
     rounds = 0
+    bound = None
     while True:
         if max_rounds is not None and rounds >= max_rounds:
             if fail_at_limit:
@@ -119,6 +126,8 @@ def shortest_path_state(
             break
         rounds += 1
         frontier = state.where(F.col("round") == rounds - 1).select("source", "node", "best")
+        if bound is not None:
+            frontier = frontier.where(F.col("best.distance") < F.lit(bound))
         fields = [
             (F.col("best.distance") + F.col("weight")).alias("distance"),
             (F.col("best.hops") + 1).alias("hops"),
@@ -140,9 +149,19 @@ def shortest_path_state(
                 "node",
                 F.when(better, F.col("_new")).otherwise(F.col("best")).alias("best"),
                 F.when(better, F.lit(rounds)).otherwise(F.col("round")).alias("round"),
-            ).observe(watch, F.count_if(F.col("round") == rounds).alias("improved"))
+            ).observe(
+                watch,
+                F.count_if(F.col("round") == rounds).alias("improved"),
+                F.min(F.when(F.col("round") == rounds, F.col("best.distance"))).alias("nearest"),
+                F.max(F.when(F.col("node") == F.lit(target), F.col("best.distance"))).alias("to_target"),
+            )
         )
-        count = watch.get["improved"]
+        metrics = watch.get
+        count = metrics["improved"]
+        if target is not None and metrics["to_target"] is not None:
+            bound = metrics["to_target"]
+            if metrics["nearest"] is None or metrics["nearest"] >= bound:
+                count = 0
         if on_round is not None:
             on_round(rounds, count)
         if count == 0:
