@@ -55,6 +55,65 @@ def _partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def init_distances(sources: DataFrame, with_paths: bool = True) -> DataFrame:
+    """Start state: each source reaches itself at distance 0 with the route [source].
+
+    Rows are (source, node, best, round); ``best`` is the route struct (distance, hops
+    [, path]) and ``round`` 0 marks the rows the first round expands.
+    """
+    fields = [F.lit(0).cast("bigint").alias("distance"), F.lit(0).alias("hops")]
+    if with_paths:
+        fields.append(F.array(F.col("source")).alias("path"))
+    return sources.select("source", F.col("source").alias("node"),
+                          F.struct(*fields).alias("best"), F.lit(0).alias("round"))
+
+
+def relax_edges(frontier: DataFrame, graph: DataFrame, with_paths: bool = True) -> DataFrame:
+    """Extend every frontier route by each out-edge: candidates (source, node, best)."""
+    fields = [
+        (F.col("best.distance") + F.col("weight")).alias("distance"),
+        (F.col("best.hops") + 1).alias("hops"),
+    ]
+    if with_paths:
+        fields.append(F.array_append(F.col("best.path"), F.col("dst")).alias("path"))
+    return frontier.join(graph, frontier["node"] == graph["src"]).select(
+        "source", F.col("dst").alias("node"), F.struct(*fields).alias("best")
+    )
+
+
+def best_candidates(candidates: DataFrame) -> DataFrame:
+    """The least candidate route per (source, node): (source, node, _new).
+
+    ``min`` over the route struct is a total order with no ties left to chance, and it is
+    combined partially inside each task before the shuffle.
+    """
+    return candidates.groupBy("source", "node").agg(F.min("best").alias("_new"))
+
+
+def merge_distances(state: DataFrame, best: DataFrame, round_no: int) -> DataFrame:
+    """Keep the better of the stored and the new route; improved rows get ``round_no``."""
+    merged = state.join(best, ["source", "node"], "full")
+    better = F.col("_new").isNotNull() & (F.col("best").isNull() | (F.col("_new") < F.col("best")))
+    return merged.select(
+        "source",
+        "node",
+        F.when(better, F.col("_new")).otherwise(F.col("best")).alias("best"),
+        F.when(better, F.lit(round_no)).otherwise(F.col("round")).alias("round"),
+    )
+
+
+def count_improved(round_no: int):
+    """Observed metric: rows improved in ``round_no`` (read from the same job's result)."""
+    return F.count_if(F.col("round") == round_no).alias("improved")
+
+
+def finalize_paths(state: DataFrame, links: DataFrame, source: str) -> DataFrame:
+    """One row per vertex other than ``source``: (node, distance, path), NULL if unreached."""
+    reached = state.where(F.col("source") == F.lit(source)).select("node", "distance", "path")
+    others = vertices(links).where(F.col("node") != F.lit(source))
+    return others.join(reached, "node", "left")
+
+
 def shortest_path_state(
     links: DataFrame,
     sources,
@@ -100,12 +159,7 @@ def shortest_path_state(
     # frontier moves to them.
     graph = bucketed_table(routing_edges(links), ["src"], "edges", n_parts)
     srcs = _sources_frame(spark, sources).distinct()
-    route_fields = [F.lit(0).cast("bigint").alias("distance"), F.lit(0).alias("hops")]
-    if with_paths:
-        route_fields.append(F.array(F.col("source")).alias("path"))
-    route = F.struct(*route_fields)
-    state = srcs.select("source", F.col("source").alias("node"), route.alias("best"),
-                        F.lit(0).alias("round"))
+    state = init_distances(srcs, with_paths)
     if initial is not None:
         stored = initial.select(
             "source", "node",
@@ -128,30 +182,12 @@ def shortest_path_state(
         frontier = state.where(F.col("round") == rounds - 1).select("source", "node", "best")
         if bound is not None:
             frontier = frontier.where(F.col("best.distance") < F.lit(bound))
-        fields = [
-            (F.col("best.distance") + F.col("weight")).alias("distance"),
-            (F.col("best.hops") + 1).alias("hops"),
-        ]
-        if with_paths:
-            fields.append(F.array_append(F.col("best.path"), F.col("dst")).alias("path"))
-        candidates = frontier.join(graph, frontier["node"] == graph["src"]).select(
-            "source", F.col("dst").alias("node"), F.struct(*fields).alias("best")
-        )
-        news = candidates.groupBy("source", "node").agg(F.min("best").alias("_new"))
-        merged = state.join(news, ["source", "node"], "full")
-        better = F.col("_new").isNotNull() & (
-            F.col("best").isNull() | (F.col("_new") < F.col("best"))
-        )
+        news = best_candidates(relax_edges(frontier, graph, with_paths))
         watch = Observation(f"round-{rounds}")
         state = cut_lineage(
-            merged.select(
-                "source",
-                "node",
-                F.when(better, F.col("_new")).otherwise(F.col("best")).alias("best"),
-                F.when(better, F.lit(rounds)).otherwise(F.col("round")).alias("round"),
-            ).observe(
+            merge_distances(state, news, rounds).observe(
                 watch,
-                F.count_if(F.col("round") == rounds).alias("improved"),
+                count_improved(rounds),
                 F.min(F.when(F.col("round") == rounds, F.col("best.distance"))).alias("nearest"),
                 F.max(F.when(F.col("node") == F.lit(target), F.col("best.distance"))).alias("to_target"),
             )
@@ -179,19 +215,13 @@ def shortest_paths(links: DataFrame, source: str = "HUB1",
     (NULL for both when unreachable). A source absent from the graph reaches nothing."""
     state = shortest_path_state(links, source, max_rounds=max_rounds,
                                 fail_at_limit=max_rounds is not None)
-    return _per_vertex(links, state, source)
+    return finalize_paths(state, links, source)
 
 
 def hop_limited_distances(links: DataFrame, source: str = "HUB1", k: int = 4) -> DataFrame:
     """Least distance and chosen route from ``source`` over walks of at most ``k`` edges."""
     state = shortest_path_state(links, source, max_rounds=k)
-    return _per_vertex(links, state, source)
-
-
-def _per_vertex(links: DataFrame, state: DataFrame, source: str) -> DataFrame:
-    reached = state.where(F.col("source") == F.lit(source)).select("node", "distance", "path")
-    others = vertices(links).where(F.col("node") != F.lit(source))
-    return others.join(reached, "node", "left")
+    return finalize_paths(state, links, source)
 
 
 def multi_source_shortest_paths(links: DataFrame, sources: list[str] | None = None) -> DataFrame:

@@ -38,6 +38,15 @@ def kept_ratings(ratings: DataFrame, user: str = USER, item: str = ITEM,
     ).where(F.col(RATING).isNotNull())
 
 
+def select_ratings(df: DataFrame, user: str, item: str, rating: str) -> DataFrame:
+    """Typed ratings from any frame: (user_id, movie_id, rating), other fields dropped."""
+    return df.select(
+        F.col(user).cast("string").alias(USER),
+        F.col(item).cast("string").alias(ITEM),
+        F.col(rating).cast("int").alias(RATING),
+    )
+
+
 def user_histories(ratings: DataFrame) -> DataFrame:
     """One row per user: ``items`` = every kept (movie_id, rating), sorted, repeats kept."""
     kept = kept_ratings(ratings)
@@ -131,6 +140,19 @@ def co_rating_counts(ratings: DataFrame) -> DataFrame:
     )
 
 
+def store_histories(histories: DataFrame, path: str) -> DataFrame:
+    """Write the per-user history table as Parquet (fails if ``path`` exists); read it back."""
+    histories.write.mode("errorifexists").parquet(path)
+    return histories.sparkSession.read.parquet(path)
+
+
+def histories_to_ratings(histories: DataFrame) -> DataFrame:
+    """Flatten (user_id, items) back to (user_id, movie_id, rating) rows."""
+    return histories.select(USER, F.explode("items").alias("i")).select(
+        USER, F.col("i.movie_id").alias(ITEM), F.col("i.rating").alias(RATING)
+    )
+
+
 def sort_co_ratings(co: DataFrame) -> DataFrame:
     """Order pairs by item_1, then item_2, bytewise."""
     return co.orderBy("item_1", "item_2")

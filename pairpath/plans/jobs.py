@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 from pairpath.functions.formatting import co_rating_line
 from pairpath.functions.ordering import with_position
 from pairpath.operators.paths import shortest_paths
-from pairpath.operators.ratings import co_ratings, user_histories
-from pairpath.operators.routes import format_paths
-from pairpath.plans.reports import write_lines
+from pairpath.operators.ratings import co_ratings, histories_to_ratings, store_histories, user_histories
+from pairpath.plans.reports import write_lines, write_paths
 from pairpath.session import configure
 from pairpath.sources.lines import ingest_edge_lines, ingest_rating_lines, read_text_lines
 
@@ -81,12 +80,8 @@ def co_rating_job(spark: SparkSession, source, output: str, strict: bool = True,
     ratings, quarantine = ingest_rating_lines(read_lines(spark, source), strict=strict)
     if not strict:
         quarantine.write.parquet(f"{output}/quarantine")
-    user_histories(ratings).write.parquet(f"{output}/job1")
-    stored = spark.read.parquet(f"{output}/job1")
-    flat = stored.select("user_id", F.explode("items").alias("i")).select(
-        "user_id", F.col("i.movie_id").alias("movie_id"), F.col("i.rating").alias("rating")
-    )
-    co = co_ratings(flat)
+    stored = store_histories(user_histories(ratings), f"{output}/job1")
+    co = co_ratings(histories_to_ratings(stored))
     lines = co.select(
         "item_1", "item_2", co_rating_line(F.col("item_1"), F.col("item_2"), F.col("raters"), sep).alias("line")
     )
@@ -103,10 +98,8 @@ def shortest_path_job(spark: SparkSession, start: str, source, output: str,
     edges, quarantine = ingest_edge_lines(read_lines(spark, source), strict=strict)
     if not strict:
         quarantine.write.parquet(f"{output}/quarantine")
-    result = format_paths(shortest_paths(edges.select("src", "dst", "weight"), start))
-    numbered = with_position(result, [F.col("distance").asc_nulls_last(), F.col("node")])
-    write_lines(numbered, f"{output}/report")
-    return numbered.select("pos", "line")
+    result = shortest_paths(edges.select("src", "dst", "weight"), start)
+    return write_paths(result, f"{output}/report").select("pos", "line")
 
 
 def main(argv: list[str]) -> int:
