@@ -134,3 +134,9 @@ def test_point_to_point(spark):
     assert RT.point_to_point_route(e, "A", "Q").first().distance is None
     same = RT.point_to_point_route(e, "A", "A").first()
     assert (same.distance, same.path, same.hops) == (0, ["A"], 0)
+
+
+def test_hop_distances_include_unreachable(spark):
+    e = edges_of(spark, "A,B,5 B,C,5 A,C,20 D,A,1 X,Y")
+    got = {r.node: r.hops for r in RT.hop_distances(e, "A").collect()}
+    assert got == {"B": 1, "C": 1, "D": None, "X": None, "Y": None}
