@@ -140,3 +140,18 @@ def test_hop_distances_include_unreachable(spark):
     e = edges_of(spark, "A,B,5 B,C,5 A,C,20 D,A,1 X,Y")
     got = {r.node: r.hops for r in RT.hop_distances(e, "A").collect()}
     assert got == {"B": 1, "C": 1, "D": None, "X": None, "Y": None}
+
+
+def test_route_requests_match_dijkstra(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    links = spark.read.parquet(os.path.join(folder, "links.parquet"))
+    requests = spark.read.parquet(os.path.join(folder, "route_requests.parquet"))
+    rows = [tuple(r) for r in links.collect()]
+    got = {r.request_id: (r.source, r.reached, r.farthest)
+           for r in RT.route_request_batch(requests, links).collect()}
+    asked = [(r.request_id, r.source) for r in requests.collect() if r.source is not None]
+    assert set(got) == {i for i, _ in asked}
+    for request_id, source in asked:
+        best = {v: d for v, (d, _) in dijkstra(rows, source).items() if v != source}
+        far = max(best.values()) if best else None
+        assert got[request_id] == (source, len(best), far)
