@@ -7,7 +7,7 @@ distance order.
 Both quarantine invalid lines (``<output>/quarantine``) or, in strict mode, fail on the
 first one; both refuse to run when the output location already exists.
 
-Run from the command line with the original argument order::
+Run from the command line::
 
     spark-submit -m pairpath.plans.jobs co-ratings INPUT OUTPUT
     spark-submit -m pairpath.plans.jobs shortest-paths START INPUT OUTPUT
