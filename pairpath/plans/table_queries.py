@@ -317,3 +317,120 @@ def co_rating_incremental(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     return incremental.co_rating_incremental(spark, tables.rating_lines(spark, folder),
                                              scratch_path(spark, "co-ratings"))
+
+
+# Building blocks, each run on the tables ------------------------------------------------
+# The route steps show round 3 of a search from HUB1: the state after two rounds, the
+# candidates of the third, the best of them, the merged state and its improvement count.
+
+def select_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.select_ratings(_ratings(spark, folder), "user_id", "movie_id", "rating")
+
+
+def vertices(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.vertices(_links(spark, folder))
+
+
+def format_co_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    co = ratings.co_ratings(_ratings(spark, folder))
+    return reports.format_co_ratings(co).select("item_1", "item_2", "line")
+
+
+def sort_co_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs in sort order, the order exposed as ``pos``."""
+    return reports.co_rating_report_lines(_ratings(spark, folder)).select("pos", "item_1", "item_2")
+
+
+def format_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return routes.format_paths(paths.shortest_paths(_links(spark, folder))).select("node", "line")
+
+
+def sort_by_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Route rows in report order, the order exposed as ``pos``."""
+    return routes.sorted_route_lines(_links(spark, folder)).select("pos", "node")
+
+
+def store_histories(spark: SparkSession, folder: str) -> DataFrame:
+    h = ratings.user_histories(_ratings(spark, folder))
+    return ratings.store_histories(h, scratch_path(spark, "histories"))
+
+
+def write_co_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the report file, then read it back with each line's position in the file."""
+    target = scratch_path(spark, "co-rating-report")
+    reports.write_co_ratings(_ratings(spark, folder), target)
+    return _read_report(spark, target)
+
+
+def write_paths(spark: SparkSession, folder: str) -> DataFrame:
+    target = scratch_path(spark, "route-report")
+    reports.write_paths(paths.shortest_paths(_links(spark, folder)), target)
+    return _read_report(spark, target)
+
+
+def _read_report(spark: SparkSession, target: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    whole = spark.read.option("wholetext", "true").text(target)
+    return whole.select(F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("p", "line")) \
+        .select((F.col("p") + 1).cast("bigint").alias("pos"), "line")
+
+
+def _flat(state: DataFrame) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    return state.select("source", "node", F.col("best.distance").alias("distance"),
+                        F.col("best.hops").alias("hops"), F.col("best.path").alias("path"),
+                        *(["round"] if "round" in state.columns else []))
+
+
+def _round_two(spark: SparkSession, folder: str):
+    from pyspark.sql import functions as F
+
+    links = _links(spark, folder)
+    state = paths.shortest_path_state(links, "HUB1", max_rounds=2).select(
+        "source", "node", F.struct("distance", "hops", "path").alias("best"), "round")
+    return links, state
+
+
+def init_distances(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    sources = spark.createDataFrame([("HUB1",)], "source string")
+    return _flat(paths.init_distances(sources))
+
+
+def relax_edges(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    links, state = _round_two(spark, folder)
+    frontier = state.where(F.col("round") == 2)
+    return _flat(paths.relax_edges(frontier, paths.routing_edges(links)))
+
+
+def best_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    links, state = _round_two(spark, folder)
+    cands = paths.relax_edges(state.where(F.col("round") == 2), paths.routing_edges(links))
+    return _flat(paths.best_candidates(cands).withColumnRenamed("_new", "best"))
+
+
+def merge_distances(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    links, state = _round_two(spark, folder)
+    cands = paths.relax_edges(state.where(F.col("round") == 2), paths.routing_edges(links))
+    return _flat(paths.merge_distances(state, paths.best_candidates(cands), 3))
+
+
+def count_improved(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    merged = merge_distances(spark, folder)
+    return merged.agg(F.lit(3).alias("round"), F.count_if(F.col("round") == 3).alias("improved"))
+
+
+def finalize_paths(spark: SparkSession, folder: str) -> DataFrame:
+    links = _links(spark, folder)
+    state = paths.shortest_path_state(links, "HUB1")
+    return paths.finalize_paths(state, links, "HUB1")
