@@ -1,15 +1,14 @@
 """Shortest routes by synchronous, frontier-only Bellman-Ford relaxation.
 
-The state is a table (source, node, distance, path) of the best route found so far
-from each start vertex. Each round joins only the *frontier* (vertices whose distance
-improved in the previous round) to the out-edges, keeps the best candidate per
-(source, node) with ``min(struct(distance, path))``, and merges the strict improvements
-into the state. Rounds stop when no distance improves.
+The state is a table (source, node, best route) of the best route found so far from
+each start vertex, a route being the struct (distance, hops, path). Each round joins
+only the *frontier* (vertices whose route improved in the previous round) to the
+out-edges, keeps the least candidate struct per (source, node), and merges the strict
+improvements into the state. Rounds stop when no route improves.
 
 Chosen routes are deterministic: least total weight, then fewest edges, then the
-smallest vertex sequence element by element, bytewise. Every candidate of round k has
-exactly k edges, so taking the least (distance, path) within a round and only *strict*
-improvements across rounds yields exactly that order.
+smallest vertex sequence element by element, bytewise, which is exactly the order of
+the struct.
 
 Many start vertices run in one pass: ``source`` is part of every key, so the work of all
 sources shares each join and shuffle. The state is checkpointed every round, which
