@@ -12,8 +12,9 @@ multiplicity instead of k rows to the join:
 * a group with c copies pairs with itself ``c * (c - 1) / 2`` times.
 
 Counts never need the rows expanded; only the flat pair listing and the rater lists do.
-The self-join is a sort-merge join on ``user_id``, so adaptive execution splits the
-partition of a very heavy user across several tasks instead of one.
+The self-join is keyed on (user, slice): an ordinary user is one slice, and a user with
+very many ratings is salted into several, so no single task forms all of a heavy
+user's pairs.
 """
 
 from __future__ import annotations
@@ -62,24 +63,39 @@ def rating_groups(ratings: DataFrame) -> DataFrame:
     )
 
 
-def pair_groups(ratings: DataFrame) -> DataFrame:
+# Distinct ratings of one user above which the user's pairs are formed in several slices.
+SLICE_SIZE = 2048
+
+
+def pair_groups(ratings: DataFrame, slice_size: int = SLICE_SIZE) -> DataFrame:
     """Pair rows with multiplicity: (user_id, item_1, rating_1, item_2, rating_2, copies).
 
     The multiset of pair rows is each row repeated ``copies`` times. Each
     (user, item_1, rating_1, item_2, rating_2) appears once.
     """
     groups = rating_groups(ratings)
-    a = groups.alias("a")
-    b = groups.alias("b")
+    # Salting for heavy users: a user with more than ``slice_size`` distinct ratings is
+    # split into k slices. The left side keeps each rating once, in one slice chosen by
+    # hash; the right side is copied into every slice, so each pair still meets exactly
+    # once while the user's n^2 / 2 pairs are spread over k join keys. The table of heavy
+    # users is small (at most rows / slice_size users) and is joined with a size-checked
+    # plan: broadcast when it is small, shuffled otherwise.
+    heavy = groups.groupBy(USER).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > slice_size)
+    sliced = groups.join(heavy, USER, "left").withColumn(
+        "_k", F.coalesce(F.ceil(F.col("_n") / F.lit(slice_size)), F.lit(1)).cast("int")
+    )
+    a = sliced.withColumn("_slice", F.pmod(F.xxhash64(ITEM, RATING), F.col("_k")).cast("int")).alias("a")
+    b = sliced.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_k") - 1))).alias("b")
     same = (F.col("a.movie_id") == F.col("b.movie_id")) & (F.col("a.rating") == F.col("b.rating"))
     not_after = (F.col("a.movie_id") < F.col("b.movie_id")) | (
         (F.col("a.movie_id") == F.col("b.movie_id")) & (F.col("a.rating") <= F.col("b.rating"))
     )
-    # One join covers both cases, so both sides read the same aggregated exchange.
+    # One join covers both cases (different ratings, and a rating with its own copies).
     copies = F.when(
         same, F.col("a.copies") * (F.col("a.copies") - 1) / 2
     ).otherwise(F.col("a.copies") * F.col("b.copies")).cast("bigint")
-    joined = a.join(b, (F.col("a.user_id") == F.col("b.user_id")) & not_after)
+    keys = (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a._slice") == F.col("b._slice"))
+    joined = a.join(b, keys & not_after)
     return joined.select(
         F.col("a.user_id").alias(USER),
         F.col("a.movie_id").alias("item_1"),

@@ -108,3 +108,11 @@ def test_read_ratings_strict_fails(spark, tmp_path):
         raise AssertionError("expected a parse failure")
     except Exception as err:
         assert "invalid line" in str(err)
+
+
+def test_salted_heavy_users_give_the_same_pairs(spark, data_dir):
+    ratings = spark.read.parquet(os.path.join(data_dir, "odd", "movie_ratings.parquet"))
+    # A tiny slice size salts almost every user into several slices.
+    salted = R.pair_groups(ratings, slice_size=3)
+    plain = R.pair_groups(ratings, slice_size=10**9)
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
