@@ -17,6 +17,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairpath.llm.byte_letters import BYTE_LETTERS
 from pairpath.llm.tables import slices, utf8
 
 CAPACITY = 2048
@@ -34,46 +36,52 @@ BATCH_WINDOWS = 256
 PIECE = 256
 
 # Words whose ids a Python worker remembers.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 500_000
 
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _LOWER = bytes(32 if b in b"\n\t\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
-_WORD_AND_MARK = re.compile(rb"([a-z\x80-\xff]+)([.,])")
 
+# Letters a-z and U+00DF to U+00FF, and such a word followed by ASCII marks; apostrophes may
+# belong to a contraction.
+_LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+_WORD_AND_MARKS = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-`{-~]+)")
 
-class Encoder:
+
+class Encoder(dict):
     """Token ids of whole texts from a tokenizer that lower-cases and drops white space.
 
-    Such a tokenizer gives a text's ids word by word, so each word is encoded once and
-    remembered. Texts with special tokens' brackets keep their case, as those are matched
-    before lower-casing.
+    Such a tokenizer gives a text's ids word by word, so each word is encoded once and its
+    ids are kept here, under its bytes. Plain lower-case letters go to the tokenizer's
+    model at once, as its normalisation would leave them as they are. Texts with special
+    tokens' brackets keep their case, as those are matched before lower-casing.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch([w.decode("utf-8") for w in words], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        marked = _WORD_AND_MARKS.fullmatch(word)
+        if marked:
+            ids = self[marked[1]] + self[marked[2]]
+        elif _LETTERS.fullmatch(word):
+            ids = array("I", [t.id for t in self.model.tokenize(word.decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
+        else:
+            found = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False)
+            ids = array("I", found.ids).tobytes()
+        self[word] = ids
+        return ids
 
     def encode(self, text: bytes) -> np.ndarray:
+        """The text's ids, without special tokens at its ends."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
         words = (text.translate(_LOWER) if b"<|" not in text else text).split(b" ")
-        known = self.known
-        try:
-            return np.frombuffer(b"".join([known[w] for w in words]), "<u4")
-        except KeyError:
-            pass
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = {w for w in words if w not in known}
-        marked = {w: m.groups() for w in new if (m := _WORD_AND_MARK.fullmatch(w))}
-        self._learn(sorted({p for w in new for p in marked.get(w, (w,)) if p not in known}))
-        known.update((w, known[a] + known[b]) for w, (a, b) in marked.items())
-        return np.frombuffer(b"".join([known[w] for w in words]), "<u4")
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
 
 
 _encoders: dict[str, Encoder] = {}

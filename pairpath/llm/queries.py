@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairpath.llm import decontaminate, exact_dedup, language_id, near_dedup, packing
+from pairpath.llm import (
+    decontaminate,
+    exact_dedup,
+    language_id,
+    near_dedup,
+    packing,
+    sharding,
+    token_counts,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +76,35 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size and exact token count, and whether it exceeds 512 tokens."""
+    counts = token_counts.prefix_counts(
+        _table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tables=False
+    )
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+URL_RULES = """
+SELECT * FROM VALUES
+    ('com', '/', 'allow'),
+    ('example.com', '/en/', 'block'),
+    ('www.example.com', '/en/', 'allow'),
+    ('net', '/es/', 'block'),
+    ('net', '/fr/', 'block')
+AS rules(host, path, verdict)
+"""
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page with the URL rule that covers it and whether it may be used."""
+    return url_filter.judge(_table(spark, folder, "pages"), spark.sql(URL_RULES))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place on 16 shards, and its shard if there were one more."""
+    placed = sharding.place(_table(spark, folder, "documents"), sharding.tree_of(16), sharding.tree_of(17))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
+    )
