@@ -13,10 +13,13 @@ from pairpath.llm import (
     language_id,
     near_dedup,
     packing,
+    privacy,
     sharding,
     token_counts,
     url_filter,
+    warc,
 )
+from pairpath.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -108,3 +111,30 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its WARC record says, after writing all pages and reading them back."""
+    archives = scratch_path(spark, "warc")
+    index = warc.write_archives(_table(spark, folder, "pages"), archives)
+    return warc.read_records(index, archives, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts by kind and the places of all of it.
+
+    Places are written ``kind:start:end`` and joined by commas; ``base_sha256`` is a digest of
+    those found by their form alone.
+    """
+    found = privacy.private_spans(_table(spark, folder, "documents"))
+    kinds = F.array(*map(F.lit, privacy.KINDS))
+    text = lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])
+    joined = lambda spans: F.array_join(F.transform(spans, text), ",")
+    base = F.filter("spans", lambda s: s["kind"] < privacy.KINDS.index("term"))
+    count = lambda i: F.size(F.filter("spans", lambda s: s["kind"] == i)).cast("long")
+    counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(privacy.KINDS[:-1])]
+    return found.select(
+        "doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")
+    )
