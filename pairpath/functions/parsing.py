@@ -20,7 +20,8 @@ REASON_BAD_RATING = "rating is not an integer"
 REASON_BAD_WEIGHT = "weight is not an integer"
 REASON_LOW_WEIGHT = "weight below 1"
 
-_INTEGER = r"^[+-]?[0-9]+$"
+# "$" would also match before a last line terminator.
+_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 def rating_line(line: Column) -> Column:
@@ -32,7 +33,7 @@ def rating_line(line: Column) -> Column:
     """
     fields = F.split(line, "::", -1)
     raw = F.get(fields, 2)
-    trimmed = F.regexp_replace(raw, r"^[ \t\r]+|[ \t\r]+$", "")
+    trimmed = F.regexp_replace(raw, r"^[ \t\r]+|[ \t\r]+\z", "")
     rating = F.when(trimmed.rlike(_INTEGER), trimmed.try_cast("int"))
     enough = F.size(fields) >= 3
     valid = enough & rating.isNotNull()
@@ -58,10 +59,10 @@ def edge_line(line: Column) -> Column:
     of at least 1. Two fields, or four and more, declare both vertices with a NULL
     weight. A blank line, a single field or a bad weight is invalid.
     """
-    cleaned = F.regexp_replace(F.regexp_replace(line, "\r$", ""), ",+$", "")
+    cleaned = F.regexp_replace(F.regexp_replace(line, r"\r\z", ""), r",+\z", "")
     fields = F.split(cleaned, ",", -1)
     n = F.size(fields)
-    raw = F.regexp_replace(F.get(fields, 2), r"^ +| +$", "")
+    raw = F.regexp_replace(F.get(fields, 2), r"^ +| +\z", "")
     parsed = F.when(raw.rlike(_INTEGER), raw.try_cast("bigint"))
     is_edge = n == 3
     ok_weight = parsed.isNotNull() & (parsed >= 1)

@@ -57,8 +57,11 @@ def adjacency_lists(links: DataFrame) -> DataFrame:
 
 
 def cheapest_edges(links: DataFrame) -> DataFrame:
-    """One edge per ordered (src, dst): the least weight and the number of rows behind it."""
-    return edges(links).groupBy("src", "dst").agg(
+    """One edge per ordered (src, dst): the least weight and the number of rows behind it.
+
+    Any weight is accepted, also below 1; rows without one declare vertices and don't count.
+    """
+    return links.where(F.col("weight").isNotNull()).groupBy("src", "dst").agg(
         F.min("weight").alias("weight"), F.count(F.lit(1)).alias("copies")
     )
 

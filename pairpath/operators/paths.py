@@ -67,6 +67,20 @@ def init_distances(sources: DataFrame, with_paths: bool = True) -> DataFrame:
                           F.struct(*fields).alias("best"), F.lit(0).alias("round"))
 
 
+def start_state(links: DataFrame, source: str) -> DataFrame:
+    """Every vertex before a search begins: (source, node, distance, hops, path).
+
+    Only ``source`` is reached, at distance 0; the others have NULL instead.
+    """
+    own = F.col("node") == F.lit(source)
+    return vertices(links).select(
+        F.lit(source).alias("source"), "node",
+        F.when(own, F.lit(0).cast("bigint")).alias("distance"),
+        F.when(own, F.lit(0)).alias("hops"),
+        F.when(own, F.array("node")).alias("path"),
+    )
+
+
 def relax_edges(frontier: DataFrame, graph: DataFrame, with_paths: bool = True) -> DataFrame:
     """Extend every frontier route by each out-edge: candidates (source, node, best)."""
     fields = [

@@ -1,260 +1,167 @@
 """Batch-by-batch maintenance of stored tables, resumable after a stop.
 
-Stored tables are Parquet folders partitioned by a hash ``bucket`` of their key. Applying
-a batch rewrites only the buckets the batch touches, with Spark's dynamic partition
-overwrite; the merged rows are checkpointed first, because a job may not overwrite the
-files it reads. Every merge is idempotent, so re-applying a batch after a stop between
-its writes changes nothing:
-
-* latest ratings merge with ``max`` of the recency key;
-* history items carry the batch that added them, and a batch first drops its own items;
-* co-rating lists are recomputed for the touched users from their full histories, and
-  only those users' entries are replaced.
-
-A batch counts as applied once its marker (``_applied/<batch>``) exists; a new run skips
-applied batches, so it resumes after the last one that finished.
+Each batch adds parts to a :class:`~pairpath.plans.store.Store` and is committed in one step
+together with what it covered, so files and rows are applied exactly once however runs are
+split, batched or interrupted:
+
+* current ratings keep the most recent rating of each batch and merge with ``max``;
+* histories keep the ratings themselves, covered up to an arrival time;
+* co-ratings keep, per touched user, all of the user's entries with the batch's number, and
+  the greatest number counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairpath.functions.current import recency_key
 from pairpath.operators.ratings import pair_groups
+from pairpath.plans.store import Store
 from pairpath.session import cut_lineage
 from pairpath.sources.lines import ingest_rating_lines
 
-BUCKETS = 16
 
+def arrivals(store: Store, ratings: DataFrame, cuts: Sequence[str]) -> Iterator[tuple[DataFrame, dict]]:
+    """The rows that arrived since the last commit, split at ``cuts`` of ``ingested_at``.
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def applied(spark: SparkSession, table: str, batch: str) -> bool:
-    return _exists(spark, f"{table}/_applied/{batch}")
-
-
-def mark_applied(spark: SparkSession, table: str, batch: str) -> None:
-    fs, hpath = _fs(spark, f"{table}/_applied/{batch}")
-    fs.create(hpath, True).close()
-
-
-def _read_buckets(spark: SparkSession, path: str, schema: str, buckets: DataFrame) -> DataFrame:
-    """Rows of the stored table in the given buckets (empty when nothing is stored yet)."""
-    if not _exists(spark, f"{path}/data"):
-        return spark.createDataFrame([], schema + ", bucket int")
-    stored = spark.read.schema(schema + ", bucket int").parquet(f"{path}/data")
-    return stored.join(F.broadcast(buckets), "bucket", "left_semi")
-
-
-def _overwrite_buckets(rows: DataFrame, path: str) -> None:
-    """Replace the buckets present in ``rows`` and leave the others untouched."""
-    spark = rows.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        cut_lineage(rows).write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/data")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def _bucket(*cols: str):
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(BUCKETS)).cast("int")
+    Each batch comes with the notes to commit: the arrival time up to which it reaches. Where
+    earlier runs cut doesn't matter.
+    """
+    for cut in [*cuts, None]:
+        upto = store.latest()["notes"].get("upto")
+        batch = ratings
+        if upto is not None:
+            batch = batch.where(F.unix_micros("ingested_at") > upto)
+        if cut is not None:
+            batch = batch.where(F.col("ingested_at") < F.lit(cut).cast("timestamp"))
+        last = batch.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
+        if last is not None:
+            yield batch.where(F.unix_micros("ingested_at") <= last), {"upto": last}
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/data").drop("bucket")
+# Latest rating per user and movie ------------------------------------------------------
 
+_LATEST = ("user_id string, movie_id string, w struct<timed:boolean, rated_at:timestamp, "
+           "ingested_at:timestamp, rating:int>")
 
-def ingested_batches(ratings: DataFrame, cuts: Sequence[str]) -> list[tuple[str, DataFrame]]:
-    """Split ratings at the ``cuts`` (timestamps, ascending) of ``ingested_at``."""
-    bounds = [None, *cuts, None]
-    out = []
-    for i in range(len(bounds) - 1):
-        lo, hi = bounds[i], bounds[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("ingested_at") >= F.lit(lo).cast("timestamp"))
-        if hi is not None:
-            cond = cond & (F.col("ingested_at") < F.lit(hi).cast("timestamp"))
-        out.append((f"b{i:05d}", ratings.where(cond)))
-    return out
 
+def _most_recent(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id", "movie_id").agg(F.max("w").alias("w"))
 
-# Latest rating per user and movie ------------------------------------------------------
 
-_LATEST = ("user_id string, movie_id string, w struct<timed:boolean, rated_at:timestamp, "
-           "ingested_at:timestamp, rating:int>")
+def merge_latest(store: Store, batch: DataFrame, notes: dict | None = None) -> None:
+    """Merge one batch of ratings; batches may come in any order, and again."""
+    rated = batch.where(F.col("rating").isNotNull())
+    best = _most_recent(rated.select("user_id", "movie_id", recency_key().alias("w")))
+    if store.crowded("latest"):
+        merged = _most_recent(store.read("latest", _LATEST).unionByName(best))
+        store.commit({"latest": merged}, notes=notes, replace=["latest"])
+    else:
+        store.commit({"latest": best}, notes=notes)
 
 
-def apply_latest_batch(spark: SparkSession, path: str, name: str, batch: DataFrame) -> None:
-    """Merge one batch into the current-rating table; the most recent rating wins."""
-    if applied(spark, path, name):
-        return
-    best = batch.where(F.col("rating").isNotNull()).groupBy("user_id", "movie_id").agg(
-        F.max(recency_key()).alias("w")
-    ).withColumn("bucket", _bucket("user_id", "movie_id"))
-    best = cut_lineage(best)
-    touched = best.select("bucket").distinct()
-    old = _read_buckets(spark, path, _LATEST, touched)
-    merged = old.unionByName(best).groupBy("bucket", "user_id", "movie_id").agg(F.max("w").alias("w"))
-    _overwrite_buckets(merged, path)
-    mark_applied(spark, path, name)
-
-
-def latest_rating_upsert(spark: SparkSession, ratings: DataFrame, path: str,
-                         cuts: Sequence[str], order: Sequence[int] | None = None) -> DataFrame:
-    """Apply ingested_at batches (in ``order``, any order works) and return the table."""
-    batches = ingested_batches(ratings, cuts)
-    for i in (order if order is not None else range(len(batches))):
-        apply_latest_batch(spark, path, *batches[i])
-    return read_table(spark, path).select(
+def current_ratings(store: Store) -> DataFrame:
+    return _most_recent(store.read("latest", _LATEST)).select(
         "user_id", "movie_id", F.col("w.rating").alias("rating"), F.col("w.rated_at").alias("rated_at")
     )
 
 
+def latest_rating_upsert(spark: SparkSession, ratings: DataFrame, path: str, cuts: Sequence[str]) -> DataFrame:
+    """Apply what arrived since the last run, in batches, and return the current ratings."""
+    store = Store(spark, path)
+    for batch, notes in arrivals(store, ratings, cuts):
+        merge_latest(store, batch, notes)
+    return current_ratings(store)
+
+
 # Per-user histories -------------------------------------------------------------------
 
-_HISTORY = "user_id string, items array<struct<movie_id:string, rating:int, batch:string>>"
-
-
-def apply_history_batch(spark: SparkSession, path: str, name: str, batch: DataFrame) -> DataFrame:
-    """Replace the histories of the users in ``batch``; returns those users (user_id)."""
-    kept = batch.where(F.col("rating").isNotNull())
-    new = kept.groupBy("user_id").agg(
-        F.collect_list(F.struct("movie_id", "rating", F.lit(name).alias("batch"))).alias("_new")
-    ).withColumn("bucket", _bucket("user_id"))
-    new = cut_lineage(new)
-    if applied(spark, path, name):
-        return new.select("user_id")
-    touched = new.select("bucket").distinct()
-    old = _read_buckets(spark, path, _HISTORY, touched)
-    merged = old.join(new, ["bucket", "user_id"], "full").select(
-        "bucket", "user_id",
-        F.sort_array(F.concat(
-            F.filter(F.coalesce(F.col("items"), F.array().cast("array<struct<movie_id:string,rating:int,batch:string>>")),
-                     lambda x: x["batch"] != F.lit(name)),
-            F.coalesce(F.col("_new"), F.array().cast("array<struct<movie_id:string,rating:int,batch:string>>")),
-        )).alias("items"),
-    )
-    _overwrite_buckets(merged, path)
-    mark_applied(spark, path, name)
-    return new.select("user_id")
+_RATINGS = "user_id string, movie_id string, rating int"
 
 
-def histories_view(table: DataFrame) -> DataFrame:
-    return table.select(
-        "user_id",
-        F.transform("items", lambda x: F.struct(x["movie_id"].alias("movie_id"),
-                                                x["rating"].alias("rating"))).alias("items"),
-    )
+def histories_of(ratings: DataFrame) -> DataFrame:
+    """Each user's ratings, sorted."""
+    return ratings.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("movie_id", "rating"))).alias("items"))
 
 
-def histories_upsert(spark: SparkSession, ratings: DataFrame, path: str,
-                     cuts: Sequence[str]) -> DataFrame:
-    """Apply ingested_at batches in order to the history table and return it."""
-    for name, batch in ingested_batches(ratings, cuts):
-        apply_history_batch(spark, path, name, batch)
-    return histories_view(read_table(spark, path))
+def histories_upsert(spark: SparkSession, ratings: DataFrame, path: str, cuts: Sequence[str]) -> DataFrame:
+    """Apply what arrived since the last run, in batches, and return the histories."""
+    store = Store(spark, path)
+    for batch, notes in arrivals(store, ratings, cuts):
+        rated = batch.where(F.col("rating").isNotNull()).select("user_id", "movie_id", "rating")
+        store.commit({"ratings": rated}, notes=notes)
+    return histories_of(store.read("ratings", _RATINGS))
 
 
 # Incremental co-ratings ------------------------------------------------------------------
 
+_ENTRIES = ("item_1 string, item_2 string, user_id string, rating_1 int, rating_2 int, copies bigint, number bigint")
 _CO = "item_1 string, item_2 string, raters array<struct<user_id:string,rating_1:int,rating_2:int>>"
 
 
-def file_batches(lines: DataFrame, files_per_batch: int) -> list[tuple[str, list[str]]]:
-    """Group landed files, in file name order, into batches of ``files_per_batch``.
-
-    Only the distinct file names (one row per landed file) reach the driver.
-    """
-    names = [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
-    return [
-        (f"f{i // files_per_batch:05d}", names[i:i + files_per_batch])
-        for i in range(0, len(names), files_per_batch)
-    ]
+def apply_co_rating_files(spark: SparkSession, path: str, lines: DataFrame, files: Sequence[str]) -> None:
+    """Apply landed files: their ratings, and all pairs of the users they touch."""
+    store = Store(spark, path)
+    number = store.latest()["number"] + 1
+    ratings, quarantine = ingest_rating_lines(lines.where(F.col("file_name").isin(list(files))), strict=False)
+    new = cut_lineage(ratings.select("user_id", "movie_id", "rating"))
+    users = new.select("user_id").distinct()
+    past = store.read("ratings", _RATINGS).join(users, "user_id", "left_semi")
+    entries = pair_groups(past.unionByName(new)).select(
+        "item_1", "item_2", "user_id", "rating_1", "rating_2", F.col("copies").cast("bigint").alias("copies"),
+        F.lit(number).cast("bigint").alias("number"),
+    )
+    store.commit({"ratings": new, "entries": entries, "quarantine": quarantine}, names=files)
 
 
-def apply_co_rating_batch(spark: SparkSession, path: str, name: str, lines: DataFrame) -> None:
-    """Apply one batch of landed lines to the histories and the co-rating table."""
-    if applied(spark, path, name):
-        return
-    ratings, quarantine = ingest_rating_lines(lines, strict=False)
-    quarantine.withColumn("batch", F.lit(name)).write.mode("overwrite").parquet(
-        f"{path}/quarantine/batch={name}")
-    hist_path = f"{path}/histories"
-    users = apply_history_batch(spark, hist_path, name, ratings.select("user_id", "movie_id", "rating"))
-    users = cut_lineage(users.distinct())
-    histories = histories_view(read_table(spark, hist_path)).join(users, "user_id", "left_semi")
-    flat = histories.select("user_id", F.explode("items").alias("i")).select(
-        "user_id", F.col("i.movie_id").alias("movie_id"), F.col("i.rating").alias("rating")
+def stored_co_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Every pair with its raters, from each user's most recent entries."""
+    entries = Store(spark, path).read("entries", _ENTRIES)
+    last = entries.groupBy("user_id").agg(F.max("number").alias("number"))
+    rater = F.struct("user_id", "rating_1", "rating_2")
+    return entries.join(last, ["user_id", "number"]).groupBy("item_1", "item_2").agg(
+        F.sort_array(F.flatten(F.collect_list(F.array_repeat(rater, F.col("copies").cast("int"))))).alias("raters")
     )
-    contrib = pair_groups(flat).withColumn("bucket", _bucket("item_1", "item_2"))
-    contrib = cut_lineage(contrib)
-    touched = contrib.select("bucket").distinct()
-    co_path = f"{path}/co_ratings"
-    old = _read_buckets(spark, co_path, _CO, touched)
-    old_entries = old.select("bucket", "item_1", "item_2", F.explode("raters").alias("r")).select(
-        "bucket", "item_1", "item_2", F.col("r.user_id").alias("user_id"),
-        F.col("r.rating_1").alias("rating_1"), F.col("r.rating_2").alias("rating_2"),
-        F.lit(1).cast("bigint").alias("copies"),
-    ).join(users, "user_id", "left_anti")
-    entries = old_entries.unionByName(
-        contrib.select("bucket", "item_1", "item_2", "user_id", "rating_1", "rating_2", "copies")
-    )
-    merged = entries.groupBy("bucket", "item_1", "item_2").agg(
-        F.flatten(F.transform(
-            F.sort_array(F.collect_list(F.struct("user_id", "rating_1", "rating_2", "copies"))),
-            lambda e: F.array_repeat(F.struct(e["user_id"].alias("user_id"), e["rating_1"].alias("rating_1"),
-                                              e["rating_2"].alias("rating_2")), e["copies"].cast("int")),
-        )).alias("raters")
-    )
-    _overwrite_buckets(merged, co_path)
-    mark_applied(spark, path, name)
 
 
 def co_rating_incremental(spark: SparkSession, lines: DataFrame, path: str,
                           files_per_batch: int = 1, max_batches: int | None = None) -> DataFrame:
-    """Apply landed files batch by batch (resuming after applied ones); return the table.
+    """Apply the landed files that no commit covers yet, in name order; return the table.
 
     ``max_batches`` stops a run early, as a scheduler's time budget would.
     """
-    done = 0
-    for name, files in file_batches(lines, files_per_batch):
-        if max_batches is not None and done >= max_batches:
+    store, done = Store(spark, path), 0
+    landed = cut_lineage(lines.select("file_name").distinct())
+    while max_batches is None or done < max_batches:
+        waiting = landed.join(store.names(), F.col("file_name") == F.col("name"), "left_anti")
+        files = [r[0] for r in waiting.orderBy("file_name").limit(files_per_batch).collect()]
+        if not files:
             break
-        apply_co_rating_batch(spark, path, name, lines.where(F.col("file_name").isin(files)))
+        apply_co_rating_files(spark, path, lines, files)
         done += 1
-    if not _exists(spark, f"{path}/co_ratings/data"):
-        return spark.createDataFrame([], _CO)
-    return read_table(spark, f"{path}/co_ratings")
+    return stored_co_ratings(spark, path)
 
 
-def upsert_by_key(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Replace the stored rows that share a key with ``rows`` and add the new keys.
+# Streams ---------------------------------------------------------------------------------
 
-    ``rows`` carry complete values (not increments), so applying them twice is harmless.
-    """
-    rows = cut_lineage(rows.withColumn("bucket", _bucket(*keys)))
-    touched = rows.select("bucket").distinct()
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields if f.name != "bucket")
-    old = _read_buckets(spark, path, schema, touched)
-    kept = old.join(rows.select("bucket", *keys), ["bucket", *keys], "left_anti")
-    _overwrite_buckets(kept.unionByName(rows.select(*old.columns)), path)
-
-
-def stored_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not _exists(spark, f"{path}/data"):
-        return spark.createDataFrame([], schema)
-    return read_table(spark, path)
+def upsert_by_key(store: Store, rows: DataFrame, keys: Sequence[str], batch: int) -> None:
+    """Add complete values by key; a batch that was committed before is left as it is."""
+    if store.latest()["notes"].get("batch", -1) >= batch:
+        return
+    rows = rows.withColumn("number", F.lit(batch).cast("bigint"))
+    if store.crowded("rows"):
+        stored = store.read("rows", rows.schema.simpleString()[7:-1])
+        rows = current_rows(stored.unionByName(rows), keys, drop=False)
+        store.commit({"rows": rows}, notes={"batch": batch}, replace=["rows"])
+    else:
+        store.commit({"rows": rows}, notes={"batch": batch})
+
+
+def current_rows(rows: DataFrame, keys: Sequence[str], drop: bool = True) -> DataFrame:
+    """For each key the row with the greatest ``number``."""
+    rest = [c for c in rows.columns if c not in keys and c != "number"]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct("number", *rest), "number").alias("r"))
+    return newest.select(*keys, *[f"r.{c}" for c in rest], *([] if drop else ["r.number"]))

@@ -7,12 +7,14 @@ distance order.
 Both quarantine invalid lines (``<output>/quarantine``) or, in strict mode, fail on the
 first one; both refuse to run when the output location already exists.
 
-Run from the command line::
+Run from the command line, with the package on the Python path::
 
-    spark-submit -m pairpath.plans.jobs co-ratings INPUT OUTPUT
-    spark-submit -m pairpath.plans.jobs shortest-paths START INPUT OUTPUT
+    python -m pairpath.plans.jobs co-ratings INPUT OUTPUT
+    python -m pairpath.plans.jobs shortest-paths START INPUT OUTPUT
 
-INPUT is a folder of text files, or a Parquet table of (file_name, line_no, line).
+or submit this file to a cluster with the zipped package in ``--py-files``. INPUT is a
+folder of text files, or a Parquet table of (file_name, line_no, line). With
+``--quarantine`` as last argument invalid lines are set aside instead of failing the job.
 """
 
 from __future__ import annotations
@@ -103,15 +105,20 @@ def shortest_path_job(spark: SparkSession, start: str, source, output: str,
 
 
 def main(argv: list[str]) -> int:
-    spark = SparkSession.builder.appName("pairpath").getOrCreate()
-    if len(argv) == 3 and argv[0] == "co-ratings":
-        co_rating_job(spark, argv[1], argv[2])
-        return 0
-    if len(argv) == 4 and argv[0] == "shortest-paths":
-        shortest_path_job(spark, argv[1], argv[2], argv[3])
-        return 0
-    print(__doc__, file=sys.stderr)
-    return 2
+    strict = argv[-1:] != ["--quarantine"]
+    match argv if strict else argv[:-1]:
+        case ["co-ratings", source, output]:
+            co_rating_job(_session(), source, output, strict)
+        case ["shortest-paths", start, source, output]:
+            shortest_path_job(_session(), start, source, output, strict)
+        case _:
+            print(__doc__, file=sys.stderr)
+            return 2
+    return 0
+
+
+def _session() -> SparkSession:
+    return SparkSession.builder.appName("pairpath").getOrCreate()
 
 
 if __name__ == "__main__":

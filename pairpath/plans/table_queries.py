@@ -307,10 +307,8 @@ def histories_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_rating_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    # Newest batches first: the merge gives the same table in any order.
-    order = list(range(len(QUARTERS), -1, -1))
     return incremental.latest_rating_upsert(spark, _ratings(spark, folder),
-                                            scratch_path(spark, "latest"), QUARTERS, order)
+                                            scratch_path(spark, "latest"), QUARTERS)
 
 
 def co_rating_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -369,11 +367,7 @@ def write_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_report(spark: SparkSession, target: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    whole = spark.read.option("wholetext", "true").text(target)
-    return whole.select(F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("p", "line")) \
-        .select((F.col("p") + 1).cast("bigint").alias("pos"), "line")
+    return lines.read_text_lines(spark, target).withColumnRenamed("line_no", "pos").select("pos", "line")
 
 
 def _flat(state: DataFrame) -> DataFrame:
@@ -394,9 +388,8 @@ def _round_two(spark: SparkSession, folder: str):
 
 
 def init_distances(spark: SparkSession, folder: str) -> DataFrame:
-    configure(spark)
-    sources = spark.createDataFrame([("HUB1",)], "source string")
-    return _flat(paths.init_distances(sources))
+    """Every vertex before the first round: the start at distance 0, the others unreached."""
+    return paths.start_state(_links(spark, folder), "HUB1")
 
 
 def relax_edges(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,47 +4,85 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pairpath.operators import ratings as R
 from pairpath.operators import stats
 from pairpath.plans import incremental as inc
+from pairpath.plans.store import Store
 from pairpath.sources.lines import ingest_rating_lines
 
+CUTS = ["2024-06-01 00:00:00", "2025-06-01 00:00:00", "2026-06-01 00:00:00"]
+
 
 def same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_histories_any_cuts_and_resume(spark, data_dir, out_dir):
-    ratings = spark.read.parquet(os.path.join(data_dir, "odd", "movie_ratings.parquet"))
-    rebuilt = R.user_histories(ratings)
-    one = inc.histories_upsert(spark, ratings, os.path.join(out_dir, "one"), [])
-    assert same(one, rebuilt)
-    cuts = ["2024-06-01 00:00:00", "2025-06-01 00:00:00", "2026-06-01 00:00:00"]
-    path = os.path.join(out_dir, "cut")
-    batches = inc.ingested_batches(ratings, cuts)
-    # A run that stops after two batches, then a run that resumes.
-    for name, batch in batches[:2]:
-        inc.apply_history_batch(spark, path, name, batch)
-    # Re-applying a finished batch changes nothing.
-    inc.apply_history_batch(spark, path, *batches[1])
-    resumed = inc.histories_upsert(spark, ratings, path, cuts)
-    assert same(resumed, rebuilt)
-
-
-def test_latest_any_order(spark, data_dir, out_dir):
-    ratings = spark.read.parquet(os.path.join(data_dir, "odd", "movie_ratings.parquet"))
+@pytest.fixture(scope="module")
+def ratings(spark, data_dir):
+    return spark.read.parquet(os.path.join(data_dir, "odd", "movie_ratings.parquet"))
+
+
+def file_lines(spark, *files):
+    """Made-up rating lines: each file has one user who rates one more movie."""
+    rows = [(f"part-{i}", 1, f"u::m{i}::{i}") for i in files]
+    return spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+
+
+def test_histories_with_other_cuts_and_later_rows(spark, ratings, out_dir):
+    path = os.path.join(out_dir, "histories")
+    early = ratings.where("ingested_at < '2025-02-01'")
+    assert same(inc.histories_upsert(spark, early, path, CUTS), R.user_histories(early))
+    # The next run cuts elsewhere and finds new rows in what was the last, open batch.
+    got = inc.histories_upsert(spark, ratings, path, ["2025-01-01 00:00:00", "2025-09-01 00:00:00"])
+    assert same(got, R.user_histories(ratings))
+    assert same(inc.histories_upsert(spark, ratings, path, []), R.user_histories(ratings))
+
+
+def test_latest_in_any_order_and_again(spark, ratings, out_dir):
     expected = stats.latest_ratings(ratings).drop("versions")
-    cuts = ["2024-09-01 00:00:00", "2025-09-01 00:00:00", "2026-09-01 00:00:00"]
-    got = inc.latest_rating_upsert(spark, ratings, os.path.join(out_dir, "latest"), cuts, order=[3, 1, 0, 2])
-    assert same(got, expected)
+    store = Store(spark, os.path.join(out_dir, "any-order"))
+    parts = ["ingested_at >= '2025-06-01'", "ingested_at < '2024-06-01'",
+             "ingested_at >= '2024-06-01' AND ingested_at < '2025-06-01'"]
+    for part in [*parts, parts[1]]:
+        inc.merge_latest(store, ratings.where(part))
+    assert same(inc.current_ratings(store), expected)
+    assert same(inc.latest_rating_upsert(spark, ratings, os.path.join(out_dir, "latest"), CUTS), expected)
 
 
 def test_incremental_co_ratings_resume(spark, data_dir, out_dir):
     lines = spark.read.parquet(os.path.join(data_dir, "sf0.01", "rating_lines.parquet"))
     valid, _ = ingest_rating_lines(lines)
-    expected = R.co_ratings(valid)
     path = os.path.join(out_dir, "co")
-    partial = inc.co_rating_incremental(spark, lines, path, files_per_batch=1, max_batches=1)
-    assert partial.count() > 0
-    final = inc.co_rating_incremental(spark, lines, path, files_per_batch=1)
-    assert same(final, expected)
+    assert inc.co_rating_incremental(spark, lines, path, files_per_batch=1, max_batches=1).count() > 0
+    assert same(inc.co_rating_incremental(spark, lines, path, files_per_batch=2), R.co_ratings(valid))
+
+
+def test_a_file_that_lands_later_and_another_batch_size(spark, out_dir):
+    path = os.path.join(out_dir, "later")
+    assert inc.co_rating_incremental(spark, file_lines(spark, 1, 2, 4), path, files_per_batch=2).count() == 3
+    # Four movies of one user make six pairs; the new file's name comes between the old ones.
+    got = inc.co_rating_incremental(spark, file_lines(spark, 1, 2, 3, 4), path, files_per_batch=3)
+    assert got.count() == 6
+    pair = got.where("item_1 = 'm2' AND item_2 = 'm3'").first()
+    assert [tuple(r) for r in pair.raters] == [("u", 2, 3)]
+
+
+def test_a_stop_before_the_commit_leaves_nothing_behind(spark, out_dir, monkeypatch):
+    path = os.path.join(out_dir, "stopped")
+    inc.co_rating_incremental(spark, file_lines(spark, 1, 2), path)
+    commit = Store.commit
+
+    def stop_after_writing(self, added, **kept):
+        """Write all parts, then fail in place of the rename."""
+        for section, rows in added.items():
+            rows.write.parquet(f"{self.path}/parts/{section}-unfinished")
+        raise InterruptedError
+
+    monkeypatch.setattr(Store, "commit", stop_after_writing)
+    with pytest.raises(InterruptedError):
+        inc.co_rating_incremental(spark, file_lines(spark, 1, 2, 3), path)
+    monkeypatch.setattr(Store, "commit", commit)
+    assert inc.stored_co_ratings(spark, path).count() == 1
+    assert inc.co_rating_incremental(spark, file_lines(spark, 1, 2, 3), path).count() == 3
