@@ -29,7 +29,7 @@ from pairpath.llm.byte_letters import BYTE_LETTERS
 from pairpath.llm.tables import slices, utf8
 
 # Words whose tables a Python worker keeps.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_200_000
 
 # How byte-level vocabularies cut a text into words before they merge bytes.
 _SPACE = r"\t-\r \x85\xa0  -     　"
