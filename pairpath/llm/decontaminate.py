@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairpath.llm.fm_index import FMIndex
-from pairpath.llm.tables import broadcast_if_small, slices, staged, text_of, utf8
+from pairpath.llm.tables import broadcast_if_small, packed, slices, staged, text_of, utf8
 
 WINDOW = 13
 
@@ -183,5 +183,5 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WI
     All other documents keep every column as it was, passages below that share included.
     """
     found = benchmark_hits(docs, benchmark, window).where(contaminated())
-    gone = staged(found.select(F.col("text_hash").alias("__hash")).distinct(), "contaminated")
-    return docs.join(broadcast_if_small(gone), F.xxhash64(text_of("text")) == F.col("__hash"), "left_anti")
+    gone = broadcast_if_small(staged(found.select("text_hash").distinct(), "contaminated"))
+    return packed(docs, text_hash=F.xxhash64(text_of("text"))).join(gone, "text_hash", "left_anti").select("row.*")

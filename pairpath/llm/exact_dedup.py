@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairpath.llm import rice
-from pairpath.llm.tables import broadcast_if_small, parts_for, staged, text_of
+from pairpath.llm.tables import broadcast_if_small, packed, parts_for, staged, text_of
 
 # Rows whose fingerprints one cell group holds, and fingerprints one owner merges.
 CELL_ROWS = 500_000
@@ -175,12 +175,9 @@ def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, every column as it was."""
     rows = copy_groups(docs).where("group_size > 1").select("keep_id", "text_sha256").distinct()
     stays = broadcast_if_small(staged(rows, "dedup-stays"))
-    keyed = docs.withColumn("__digest", F.sha2(text_of("text"), 256))
-    joined = keyed.join(
-        stays.select(F.col("text_sha256").alias("__digest"), F.col("keep_id").alias("__keep"), F.lit(True).alias("__copied")),
-        "__digest", "left",
-    )
-    alone = joined.where("__copied IS NULL").select(docs.columns)
-    winners = joined.where("__copied AND CAST(doc_id AS BIGINT) <=> __keep")
+    keyed = packed(docs, text_sha256=F.sha2(text_of("text"), 256), id=F.col("doc_id").cast("long"))
+    joined = keyed.join(stays.withColumn("copied", F.lit(True)), "text_sha256", "left")
+    alone = joined.where("copied IS NULL").select("row.*")
+    winners = joined.where("copied AND id <=> keep_id")
     # Rows that repeat both id and text are one document delivered twice.
-    return alone.unionByName(winners.dropDuplicates(["__digest"]).select(docs.columns))
+    return alone.unionByName(winners.dropDuplicates(["text_sha256"]).select("row.*"))

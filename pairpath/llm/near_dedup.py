@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from pairpath.llm.components import components
-from pairpath.llm.tables import broadcast_if_small, slices, staged, text_of
+from pairpath.llm.tables import broadcast_if_small, packed, slices, staged, text_of
 
 SEED = 42
 PIVOTS = np.random.default_rng(7).integers(0, 2**64, 8, np.uint64)
@@ -216,9 +216,8 @@ def near_groups(docs: DataFrame, distance: int = 3, width: int = 3) -> DataFrame
 
 def without_near_copies(docs: DataFrame, distance: int = 3, width: int = 3) -> DataFrame:
     """``docs`` with one document of each group of near copies, every column as it was."""
-    gone = near_groups(docs, distance, width).where("NOT kept").select(
-        F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")
-    ).distinct()
+    gone = near_groups(docs, distance, width).where("NOT kept").select("doc_id", "text_hash").distinct()
     gone = broadcast_if_small(staged(gone, "near-copies"))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("__id")) & (F.xxhash64(text_of("text")) == F.col("__hash"))
-    return docs.join(gone, same, "left_anti")
+    keyed = packed(docs, id=F.col("doc_id").cast("long"), hash=F.xxhash64(text_of("text")))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
+    return keyed.join(gone, same, "left_anti").select("row.*")

@@ -39,6 +39,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def packed(docs: DataFrame, **keys: Column) -> DataFrame:
+    """``docs`` as one column ``row``, with ``keys`` beside it.
+
+    Joins then can't confuse the caller's columns, whatever their names, with their own;
+    ``select("row.*")`` brings them back.
+    """
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), *[k.alias(n) for n, k in keys.items()])
+
+
 def parts_for(rows: int, rows_per_part: int, df: DataFrame) -> int:
     """How many hash parts hold ``rows`` so that none exceeds ``rows_per_part`` on average."""
     shuffles = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
