@@ -153,7 +153,7 @@ def upsert_by_key(store: Store, rows: DataFrame, keys: Sequence[str], batch: int
         return
     rows = rows.withColumn("number", F.lit(batch).cast("bigint"))
     if store.crowded("rows"):
-        stored = store.read("rows", rows.schema.simpleString()[7:-1])
+        stored = store.read("rows", rows.schema)
         rows = current_rows(stored.unionByName(rows), keys, drop=False)
         store.commit({"rows": rows}, notes={"batch": batch}, replace=["rows"])
     else:
