@@ -249,8 +249,3 @@ def multi_source_shortest_paths(links: DataFrame, sources: list[str] | None = No
         F.explode(F.array(*[F.lit(s) for s in names])).alias("source"), "node"
     ).where(F.col("node") != F.col("source"))
     return grid.join(state, ["source", "node"], "left").select("source", "node", "distance", "path")
-
-
-def sort_by_distance(result: DataFrame) -> DataFrame:
-    """Order by ascending distance, unreached vertices last, ties by node bytewise."""
-    return result.orderBy(F.col("distance").asc_nulls_last(), F.col("node"))

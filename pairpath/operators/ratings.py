@@ -19,7 +19,7 @@ user's pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Standard column names of a typed ratings frame.
@@ -67,25 +67,31 @@ def rating_groups(ratings: DataFrame) -> DataFrame:
 SLICE_SIZE = 2048
 
 
+def user_slices(rows: DataFrame, by: list[str], slice_size: int = SLICE_SIZE) -> tuple[DataFrame, DataFrame, Column]:
+    """Both sides, named ``a`` and ``b``, and the keys of a join that pairs each user's rows.
+
+    A user with more than ``slice_size`` rows is split into k slices. Side ``a`` has each row
+    once, in a slice chosen by a hash of the columns ``by``; side ``b`` is copied into every
+    slice, so each pair meets exactly once while the user's pairs are spread over k keys.
+    The table of such users has at most rows / slice_size rows; the planner broadcasts it if
+    it is small.
+    """
+    heavy = rows.groupBy(USER).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > slice_size)
+    sliced = rows.join(heavy, USER, "left").withColumn(
+        "_k", F.coalesce(F.ceil(F.col("_n") / F.lit(slice_size)), F.lit(1)).cast("int")
+    )
+    a = sliced.withColumn("_slice", F.pmod(F.xxhash64(*by), F.col("_k")).cast("int")).alias("a")
+    b = sliced.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_k") - 1))).alias("b")
+    return a, b, (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a._slice") == F.col("b._slice"))
+
+
 def pair_groups(ratings: DataFrame, slice_size: int = SLICE_SIZE) -> DataFrame:
     """Pair rows with multiplicity: (user_id, item_1, rating_1, item_2, rating_2, copies).
 
     The multiset of pair rows is each row repeated ``copies`` times. Each
     (user, item_1, rating_1, item_2, rating_2) appears once.
     """
-    groups = rating_groups(ratings)
-    # Salting for heavy users: a user with more than ``slice_size`` distinct ratings is
-    # split into k slices. The left side keeps each rating once, in one slice chosen by
-    # hash; the right side is copied into every slice, so each pair still meets exactly
-    # once while the user's n^2 / 2 pairs are spread over k join keys. The table of heavy
-    # users is small (at most rows / slice_size users) and is joined with a size-checked
-    # plan: broadcast when it is small, shuffled otherwise.
-    heavy = groups.groupBy(USER).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > slice_size)
-    sliced = groups.join(heavy, USER, "left").withColumn(
-        "_k", F.coalesce(F.ceil(F.col("_n") / F.lit(slice_size)), F.lit(1)).cast("int")
-    )
-    a = sliced.withColumn("_slice", F.pmod(F.xxhash64(ITEM, RATING), F.col("_k")).cast("int")).alias("a")
-    b = sliced.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_k") - 1))).alias("b")
+    a, b, keys = user_slices(rating_groups(ratings), [ITEM, RATING], slice_size)
     same = (F.col("a.movie_id") == F.col("b.movie_id")) & (F.col("a.rating") == F.col("b.rating"))
     not_after = (F.col("a.movie_id") < F.col("b.movie_id")) | (
         (F.col("a.movie_id") == F.col("b.movie_id")) & (F.col("a.rating") <= F.col("b.rating"))
@@ -94,7 +100,6 @@ def pair_groups(ratings: DataFrame, slice_size: int = SLICE_SIZE) -> DataFrame:
     copies = F.when(
         same, F.col("a.copies") * (F.col("a.copies") - 1) / 2
     ).otherwise(F.col("a.copies") * F.col("b.copies")).cast("bigint")
-    keys = (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a._slice") == F.col("b._slice"))
     joined = a.join(b, keys & not_after)
     return joined.select(
         F.col("a.user_id").alias(USER),
@@ -147,12 +152,18 @@ def co_ratings(ratings: DataFrame) -> DataFrame:
 
 def co_rating_counts(ratings: DataFrame) -> DataFrame:
     """Per (item_1, item_2): ``pair_rows`` and the distinct ``users`` behind them."""
-    per_user = pair_groups(ratings).groupBy("item_1", "item_2", USER).agg(
-        F.sum("copies").alias("rows")
+    # With one row per user and movie each user gives a pair once, so the pairs need a
+    # single aggregation, which is combined in each task before the shuffle.
+    rated = kept_ratings(ratings).groupBy(USER, ITEM).agg(F.count(F.lit(1)).alias("copies"))
+    a, b, keys = user_slices(rated, [ITEM])
+    rows = F.when(
+        F.col("a.movie_id") == F.col("b.movie_id"), F.col("a.copies") * (F.col("a.copies") - 1) / 2
+    ).otherwise(F.col("a.copies") * F.col("b.copies")).cast("bigint")
+    pairs = a.join(b, keys & (F.col("a.movie_id") <= F.col("b.movie_id"))).select(
+        F.col("a.movie_id").alias("item_1"), F.col("b.movie_id").alias("item_2"), rows.alias("rows")
     )
-    return per_user.groupBy("item_1", "item_2").agg(
-        F.sum("rows").cast("bigint").alias("pair_rows"),
-        F.count(F.lit(1)).alias("users"),
+    return pairs.where("rows > 0").groupBy("item_1", "item_2").agg(
+        F.sum("rows").alias("pair_rows"), F.count(F.lit(1)).alias("users")
     )
 
 
@@ -168,7 +179,3 @@ def histories_to_ratings(histories: DataFrame) -> DataFrame:
         USER, F.col("i.movie_id").alias(ITEM), F.col("i.rating").alias(RATING)
     )
 
-
-def sort_co_ratings(co: DataFrame) -> DataFrame:
-    """Order pairs by item_1, then item_2, bytewise."""
-    return co.orderBy("item_1", "item_2")
