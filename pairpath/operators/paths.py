@@ -1,20 +1,20 @@
 """Shortest routes by synchronous, frontier-only Bellman-Ford relaxation.
 
-The state is a table (source, node, best route) of the best route found so far from
+The state is a table (source, node, best route, round) of the routes found so far from
 each start vertex, a route being the struct (distance, hops, path). Each round joins
 only the *frontier* (vertices whose route improved in the previous round) to the
-out-edges, keeps the least candidate struct per (source, node), and merges the strict
-improvements into the state. Rounds stop when no route improves.
+out-edges, keeps the least candidate struct per (source, node), and appends those that
+beat the stored route. Rounds stop when no route improves.
 
 Chosen routes are deterministic: least total weight, then fewest edges, then the
 smallest vertex sequence element by element, bytewise, which is exactly the order of
 the struct.
 
 Many start vertices run in one pass: ``source`` is part of every key, so the work of all
-sources shares each join and shuffle. The state is checkpointed every round, which
-cuts the lineage (the plan would otherwise double each round). Only the number of
-improved vertices returns to the Python driver, through an observed metric of the
-checkpoint job itself.
+sources shares each join and shuffle. Edges and state are bucketed tables that are read in
+place, so a round moves and writes only its candidates. A hub's out-edges are cut into
+slices that lie in different buckets. Only a few numbers per round return to the Python
+driver, as observed metrics of the round's one job.
 """
 
 from __future__ import annotations
@@ -23,10 +23,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pairpath.operators.graph import checked_links, edges as real_edges, vertices
-from pairpath.session import bucketed_table, cut_lineage
+from pairpath.session import append_bucketed, cut_lineage, scratch_schema
 
 HUBS = [f"HUB{i}" for i in range(1, 9)]
 
+# Out-edges of one vertex above which they are cut into slices of about this size.
+SLICE_EDGES = 100_000
+
 
 def routing_edges(links: DataFrame) -> DataFrame:
     """The edges relaxation needs: the cheapest weight per (src, dst), no self-loops.
@@ -81,17 +84,30 @@ def start_state(links: DataFrame, source: str) -> DataFrame:
     )
 
 
+def edge_slices(links: DataFrame, slice_edges: int = SLICE_EDGES) -> DataFrame:
+    """(node, slices) of the vertices with more than ``slice_edges`` out-edges."""
+    return (
+        real_edges(links).groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > slice_edges)
+        .select("node", F.ceil(F.col("n") / F.lit(slice_edges)).cast("int").alias("slices"))
+    )
+
+
 def relax_edges(frontier: DataFrame, graph: DataFrame, with_paths: bool = True) -> DataFrame:
-    """Extend every frontier route by each out-edge: candidates (source, node, best)."""
+    """Extend every frontier route by each out-edge: candidates (source, node, best).
+
+    If ``graph`` is cut into slices, ``frontier`` has a row for each slice of its vertex.
+    """
     fields = [
         (F.col("best.distance") + F.col("weight")).alias("distance"),
         (F.col("best.hops") + 1).alias("hops"),
     ]
     if with_paths:
         fields.append(F.array_append(F.col("best.path"), F.col("dst")).alias("path"))
-    return frontier.join(graph, frontier["node"] == graph["src"]).select(
-        "source", F.col("dst").alias("node"), F.struct(*fields).alias("best")
-    )
+    keys = frontier["node"] == graph["src"]
+    if "slice" in graph.columns:
+        keys &= frontier["slice"] == graph["slice"]
+    return frontier.join(graph, keys).select("source", F.col("dst").alias("node"), F.struct(*fields).alias("best"))
 
 
 def best_candidates(candidates: DataFrame) -> DataFrame:
@@ -103,16 +119,23 @@ def best_candidates(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy("source", "node").agg(F.min("best").alias("_new"))
 
 
+def least_routes(routes: DataFrame) -> DataFrame:
+    """The current row per (source, node) of all routes stored so far: the latest round's."""
+    latest = F.max(F.struct("round", "best")).alias("_last")
+    return routes.groupBy("source", "node").agg(latest).select("source", "node", "_last.best", "_last.round")
+
+
+def improvements(state: DataFrame, best: DataFrame, round_no: int) -> DataFrame:
+    """The new routes that beat the one in ``state`` or reach a vertex first."""
+    old = state.select("source", "node", F.col("best").alias("_old"))
+    return best.join(old, ["source", "node"], "left").where(
+        F.col("_old").isNull() | (F.col("_new") < F.col("_old"))
+    ).select("source", "node", F.col("_new").alias("best"), F.lit(round_no).alias("round"))
+
+
 def merge_distances(state: DataFrame, best: DataFrame, round_no: int) -> DataFrame:
     """Keep the better of the stored and the new route; improved rows get ``round_no``."""
-    merged = state.join(best, ["source", "node"], "full")
-    better = F.col("_new").isNotNull() & (F.col("best").isNull() | (F.col("_new") < F.col("best")))
-    return merged.select(
-        "source",
-        "node",
-        F.when(better, F.col("_new")).otherwise(F.col("best")).alias("best"),
-        F.when(better, F.lit(round_no)).otherwise(F.col("round")).alias("round"),
-    )
+    return least_routes(state.unionByName(improvements(state, best, round_no)))
 
 
 def count_improved(round_no: int):
@@ -137,6 +160,7 @@ def shortest_path_state(
     initial: DataFrame | None = None,
     restart_from: DataFrame | None = None,
     target: str | None = None,
+    slice_edges: int = SLICE_EDGES,
 ) -> DataFrame:
     """Best routes from each source: (source, node, distance, hops, path, round).
 
@@ -163,16 +187,14 @@ def shortest_path_state(
     edges, then the smallest vertex sequence. Extending two routes by the same edge keeps
     their order, so relaxation converges to the least struct for every vertex.
 
-    Each round checkpoints the new state (cutting the lineage); the number of improved
-    vertices is an observed metric of that same job.
+    A vertex with more than ``slice_edges`` out-edges has them spread over several tasks.
+
+    Rounds work on tables under the checkpoint folder, which are removed at the end; the
+    result is checkpointed.
     """
     spark = links.sparkSession
-    n_parts = _partitions(spark)
-    # The edges are joined every round: bucketed by src they stay in place, and only the
-    # frontier moves to them.
-    graph = bucketed_table(routing_edges(links), ["src"], "edges", n_parts)
-    srcs = _sources_frame(spark, sources).distinct()
-    state = init_distances(srcs, with_paths)
+    buckets = _partitions(spark)
+    state = init_distances(_sources_frame(spark, sources).distinct(), with_paths)
     if initial is not None:
         stored = initial.select(
             "source", "node",
@@ -183,43 +205,56 @@ def shortest_path_state(
         stored = marked.select("source", "node", "best",
                                F.when(F.col("_go"), 0).otherwise(-1).alias("round"))
         state = stored.unionByName(state.join(stored.select("source", "node"), ["source", "node"], "left_anti"))
-    state = cut_lineage(state)
-    rounds = 0
-    bound = None
-    while True:
-        if max_rounds is not None and rounds >= max_rounds:
-            if fail_at_limit:
-                raise RuntimeError(f"shortest paths did not converge in {max_rounds} rounds")
-            break
-        rounds += 1
-        frontier = state.where(F.col("round") == rounds - 1).select("source", "node", "best")
-        if bound is not None:
-            frontier = frontier.where(F.col("best.distance") < F.lit(bound))
-        news = best_candidates(relax_edges(frontier, graph, with_paths))
-        watch = Observation(f"round-{rounds}")
-        state = cut_lineage(
-            merge_distances(state, news, rounds).observe(
-                watch,
-                count_improved(rounds),
-                F.min(F.when(F.col("round") == rounds, F.col("best.distance"))).alias("nearest"),
-                F.max(F.when(F.col("node") == F.lit(target), F.col("best.distance"))).alias("to_target"),
+    with scratch_schema(spark, "routes") as schema:
+        edges, routes = f"{schema}.edges", f"{schema}.routes"
+        edge_slices(links, slice_edges).write.saveAsTable(f"{schema}.hubs")
+        hubs = spark.table(f"{schema}.hubs")
+        slices = F.coalesce(F.col("slices"), F.lit(1))
+        placed = routing_edges(links).join(hubs.withColumnRenamed("node", "src"), "src", "left").select(
+            "src", F.pmod(F.xxhash64("dst"), slices).cast("int").alias("slice"), "dst", "weight")
+        append_bucketed(placed.repartition(buckets, "src", "slice"), edges, ["src", "slice"], buckets)
+        append_bucketed(state.repartition(buckets, "source", "node"), routes, ["source", "node"], buckets, ("round",))
+        rounds = 0
+        # With a target: its least distance so far, from which on nothing is expanded.
+        bound = 0 if target is not None and target == sources else None
+        while True:
+            if max_rounds is not None and rounds >= max_rounds:
+                if fail_at_limit:
+                    raise RuntimeError(f"shortest paths did not converge in {max_rounds} rounds")
+                break
+            rounds += 1
+            stored = spark.table(routes)
+            frontier = stored.where(F.col("round") == rounds - 1)
+            if bound is not None:
+                frontier = frontier.where(F.col("best.distance") < F.lit(bound))
+            frontier = frontier.join(hubs, "node", "left").select(
+                "source", "node", "best", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
+            best = best_candidates(relax_edges(frontier, spark.table(edges), with_paths))
+            watch = Observation(f"round-{rounds}")
+            append_bucketed(
+                improvements(least_routes(stored), best, rounds).observe(
+                    watch,
+                    count_improved(rounds),
+                    F.min("best.distance").alias("nearest"),
+                    F.min(F.when(F.col("node") == F.lit(target), F.col("best.distance"))).alias("to_target"),
+                ),
+                routes, ["source", "node"], buckets, ("round",),
             )
-        )
-        metrics = watch.get
-        count = metrics["improved"]
-        if target is not None and metrics["to_target"] is not None:
-            bound = metrics["to_target"]
-            if metrics["nearest"] is None or metrics["nearest"] >= bound:
+            found = watch.get
+            count = found["improved"]
+            if found["to_target"] is not None:
+                bound = found["to_target"]
+            if bound is not None and (found["nearest"] is None or found["nearest"] >= bound):
                 count = 0
-        if on_round is not None:
-            on_round(rounds, count)
-        if count == 0:
-            break
-    path = F.col("best.path") if with_paths else F.lit(None).cast("array<string>")
-    return state.select(
-        "source", "node", F.col("best.distance").alias("distance"),
-        F.col("best.hops").alias("hops"), path.alias("path"), "round",
-    )
+            if on_round is not None:
+                on_round(rounds, count)
+            if count == 0:
+                break
+        path = F.col("best.path") if with_paths else F.lit(None).cast("array<string>")
+        return cut_lineage(least_routes(spark.table(routes)).select(
+            "source", "node", F.col("best.distance").alias("distance"),
+            F.col("best.hops").alias("hops"), path.alias("path"), "round",
+        ))
 
 
 def shortest_paths(links: DataFrame, source: str = "HUB1",

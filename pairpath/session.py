@@ -9,6 +9,8 @@ The setting is read from the running session and never overridden when present.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,27 +57,28 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Reliable checkpoints survive the loss of an executor, unlike local checkpoints. The
     checkpoint write re-runs only the last stage of ``df``: the shuffle files of the
-    earlier stages are reused. The returned frame keeps the physical partitioning ``df``
-    had, so later joins on the same keys need no shuffle.
+    earlier stages are reused.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def scratch_schema(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new schema under the checkpoint root, dropped with its tables and files at the end."""
+    schema = f"pairpath_{name}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE SCHEMA {schema} LOCATION '{scratch_path(spark, name)}'")
+    try:
+        yield schema
+    finally:
+        spark.sql(f"DROP SCHEMA {schema} CASCADE")
 
-def bucketed_table(df: DataFrame, keys: list[str], name: str, buckets: int | None = None) -> DataFrame:
-    """Write ``df`` as a bucketed, sorted table under the checkpoint root and read it back.
 
-    Joins on exactly ``keys`` then read the table in place: the other side is shuffled
-    into the same buckets and this side is neither shuffled nor re-sorted, which is what
-    an iterative job wants for the large, unchanging side it joins every round.
+def append_bucketed(df: DataFrame, table: str, keys: list[str], buckets: int, parts: tuple[str, ...] = ()) -> None:
+    """Add ``df`` to a bucketed table, created if needed, with a folder per value of ``parts``.
+
+    Joins and aggregations on exactly ``keys`` read such a table in place: only the other
+    side is shuffled, into the same buckets. Each bucket gets one new file if ``df`` is
+    partitioned by ``keys`` already; otherwise repartition it first.
     """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = f"pairpath_{name}_{uuid.uuid4().hex[:12]}"
-    (
-        df.write.bucketBy(n, *keys).sortBy(*keys)
-        .option("path", scratch_path(spark, name))
-        .saveAsTable(table)
-    )
-    return spark.table(table)
+    df.write.partitionBy(*parts).bucketBy(buckets, *keys).mode("append").saveAsTable(table)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
+from pathlib import Path
 
 import pytest
 
@@ -114,6 +116,41 @@ def test_multi_source_equals_single_runs(spark, data_dir):
         assert (r.distance, r.path) == exp
 
 
+def test_sliced_hub_and_removed_tables(spark):
+    rows = [("H", f"V{i}", i + 1) for i in range(12)] + [(f"V{i}", "H", 1) for i in range(12)] + [("V0", "V9", 2)]
+    links = spark.createDataFrame(rows, "src string, dst string, weight bigint")
+    assert [tuple(r) for r in P.edge_slices(links, 5).collect()] == [("H", 3)]
+    state = P.shortest_path_state(links, "V3", slice_edges=5)
+    assert {r.node: (r.distance, r.path) for r in state.collect()} == dijkstra(rows, "V3")
+    assert [d.name for d in spark.catalog.listDatabases("pairpath_*")] == []
+    root = Path(re.sub("^file:", "", spark.sparkContext.getCheckpointDir()))
+    assert list(root.glob("pairpath-routes-*")) == []
+
+
+def test_route_steps(spark):
+    links = edges_of(spark, "A,B,1 A,C,5 B,C,1 X,Y")
+    start = {r.node: (r.source, r.distance, r.hops, r.path) for r in P.start_state(links, "A").collect()}
+    assert start == {"A": ("A", 0, 0, ["A"])} | {n: ("A", None, None, None) for n in "BCXY"}
+    state = spark.sql("""
+        SELECT 'A' AS source, node, named_struct('distance', d, 'hops', h, 'path', path) AS best, round FROM VALUES
+            ('A', 0L, 0, array('A'), 0), ('B', 1L, 1, array('A', 'B'), 1), ('C', 5L, 1, array('A', 'C'), 1)
+        AS routes(node, d, h, path, round)""")
+    best = P.best_candidates(P.relax_edges(state.where("round = 1"), P.routing_edges(links)))
+    assert [(r.node, tuple(r._new)) for r in best.collect()] == [("C", (2, 2, ["A", "B", "C"]))]
+    merged = {r.node: (r.best.distance, r.round) for r in P.merge_distances(state, best, 2).collect()}
+    assert merged == {"A": (0, 0), "B": (1, 1), "C": (2, 2)}
+
+
+def test_tree_distribution_and_hubs(spark):
+    links = edges_of(spark, "A,B,60 B,C,50 A,C,200 X,Y,1")
+    tree = {r.node: (r.parent, r.edge_weight, r.hops) for r in RT.shortest_path_tree(links, "A").collect()}
+    assert tree == {"B": ("A", 60, 1), "C": ("B", 50, 2)}
+    spread = {r.bucket: r.vertices for r in RT.distance_distribution(links, "A").collect()}
+    assert spread == {0: 1, 100: 1, None: 2}
+    matrix = {(r.source, r.target): (r.distance, r.hops) for r in RT.hub_distance_matrix(links, ["A", "C"]).collect()}
+    assert matrix == {("A", "C"): (110, 2), ("C", "A"): (None, None)}
+
+
 def test_hop_limit_and_counts(spark):
     e = edges_of(spark, "A,B,1 B,C,1 C,D,1 A,D,5 A,C,2")
     lim = {r.node: (r.distance, r.path) for r in P.hop_limited_distances(e, "A", k=1).collect()}
