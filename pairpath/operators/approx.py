@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def minhash_similar_movies(ratings: DataFrame, bands: int = 60, rows: int = 3,
 
     Two movies become candidates when all ``rows`` signature values of some band agree;
     with 60 bands of 3 a pair at Jaccard 0.6 is missed with probability below 1e-6.
-    Candidates are then checked against the exact rater sets, and pairs with Jaccard at
+    Likely candidates are then checked against the exact rater sets, and pairs with Jaccard at
     least ``threshold`` are kept with their exact value as the estimate. Movies with
     fewer than ``min_common`` raters cannot reach ``min_common`` common raters and are
     left out of the search.
@@ -89,6 +91,16 @@ def minhash_similar_movies(ratings: DataFrame, bands: int = 60, rows: int = 3,
         F.col("a.movie_id").alias("item_1"), F.col("b.movie_id").alias("item_2"),
         F.col("a.n").alias("n1"), F.col("b.n").alias("n2"),
     ).distinct()
+    # The share of equal signature values estimates the Jaccard overlap. Pairs six standard
+    # deviations below the threshold are dropped before any rater set is read.
+    hashes = bands * rows
+    least = hashes * threshold - 6 * math.sqrt(hashes * threshold * (1 - threshold))
+    equal = F.size(F.filter(F.zip_with("sig_1", "sig_2", lambda x, y: x == y), lambda same: same))
+    candidates = (
+        candidates.join(sig.select(F.col("movie_id").alias("item_1"), F.col("sig").alias("sig_1")), "item_1")
+        .join(sig.select(F.col("movie_id").alias("item_2"), F.col("sig").alias("sig_2")), "item_2")
+        .where(equal >= least).drop("sig_1", "sig_2")
+    )
     left = candidates.join(sets.withColumnRenamed("movie_id", "item_1"), "item_1")
     common = left.join(
         sets.select(F.col("movie_id").alias("item_2"), "user_id"), ["item_2", "user_id"]

@@ -98,6 +98,7 @@ def _backward_reach(colour: DataFrame, e: DataFrame, max_rounds: int) -> DataFra
         .where(F.col("_cs") == F.col("_cd")).select("src", "dst")
     same = cut_lineage(same)
     reached = cut_lineage(colour.where(F.col("node") == F.col("colour")).select("node", "colour"))
+    partitions = int(e.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frontier = reached
     for _ in range(max_rounds):
         step = frontier.join(same, frontier["node"] == same["dst"]).select(
@@ -106,7 +107,8 @@ def _backward_reach(colour: DataFrame, e: DataFrame, max_rounds: int) -> DataFra
         step = cut_lineage(step)
         if step.isEmpty():
             return reached
-        reached = cut_lineage(reached.unionByName(step))
+        # A union has the partitions of both sides; without a bound they'd grow every round.
+        reached = cut_lineage(reached.unionByName(step).coalesce(partitions))
         frontier = step
     raise RuntimeError(f"backward reachability did not converge in {max_rounds} rounds")
 
