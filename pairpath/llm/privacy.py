@@ -8,8 +8,9 @@ information that the entity itself carries. Its shortfall is ``-log p(entity | w
 a word discloses an entity if, of all documents with the word, at least a given share has
 it near the entity. Such words are marked next to the entity's mentions.
 
-Contexts that are copies of each other count once, and a word needs several different ones,
-so that chance neighbours and copied documents don't mark ordinary words.
+A word also needs several different contexts, and copies of a context count once there, so
+that chance neighbours and copied documents don't mark ordinary words. Copies do count in the
+share, on both sides of it.
 """
 
 from __future__ import annotations
@@ -92,6 +93,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
     near = pa.struct([
         ("entity", pa.int64()), ("context", pa.int64()), ("word", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
+        ("first", pa.bool_()),
     ])
     signed = lambda text: xxh64_intdigest(text) - (1 << 63)
     for batch in slices(batches, "bytes"):
@@ -100,16 +102,20 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = data.decode("utf-8")
             found = find(text)
             spans.append([{"kind": KINDS.index(k), "start": a, "end": b} for k, a, b in found])
-            around = []
+            around, met = [], set()
             for _, a, b in found:
                 places = [
                     (x, y) for x, y in _near(text, a, b) if not any(x < end and y > start for _, start, end in found)
                 ]
                 context = signed(" ".join(text[x:y].lower() for x, y in places))
-                around += [
-                    {"entity": signed(text[a:b]), "context": context, "word": text[x:y].lower(), "start": x, "end": y}
-                    for x, y in places
-                ]
+                entity = signed(text[a:b])
+                for x, y in places:
+                    word = text[x:y].lower()
+                    around.append({
+                        "entity": entity, "context": context, "word": word, "start": x, "end": y,
+                        "first": (entity, word) not in met,
+                    })
+                    met.add((entity, word))
             words.append(around)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(spans, pa.list_(span)), pa.array(words, pa.list_(near))],
@@ -133,11 +139,14 @@ def _documents_with(words: frozenset[str]):
 
 
 def _disclosing(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """``(entity, word)`` pairs in which the word gives the entity away."""
-    pairs = staged(
-        near.groupBy("entity", "word").agg(F.count_distinct("context").alias("contexts")).where(F.col("contexts") >= CONTEXTS),
-        "word-entity-pairs",
+    """``(entity, word)`` pairs in which the word gives the entity away.
+
+    ``first`` is true in one row of ``near`` for each document and pair.
+    """
+    met = near.groupBy("entity", "word").agg(
+        F.count_distinct("context").alias("contexts"), F.count_if("first").alias("together")
     )
+    pairs = staged(met.where(F.col("contexts") >= CONTEXTS), "word-entity-pairs")
     words = staged(pairs.select("word").distinct(), "candidate-words")
     passes = -(-words.count() // PASS_WORDS)
     counts = None
@@ -149,7 +158,7 @@ def _disclosing(docs: DataFrame, near: DataFrame) -> DataFrame:
     if counts is None:
         return pairs.select("entity", "word")
     totals = counts.groupBy("word").agg(F.sum("documents").alias("documents"))
-    return pairs.join(totals, "word").where(F.col("contexts") >= DISCLOSED * F.col("documents")).select("entity", "word")
+    return pairs.join(totals, "word").where(F.col("together") >= DISCLOSED * F.col("documents")).select("entity", "word")
 
 
 def private_spans(docs: DataFrame) -> DataFrame:
@@ -164,7 +173,7 @@ def private_spans(docs: DataFrame) -> DataFrame:
         rows.mapInArrow(
             _scan,
             "doc_id long, spans array<struct<kind:int,start:int,end:int>>, "
-            "near array<struct<entity:long,context:long,word:string,start:int,end:int>>",
+            "near array<struct<entity:long,context:long,word:string,start:int,end:int,first:boolean>>",
         ).withColumn("row", F.monotonically_increasing_id()),
         "private-data",
     )

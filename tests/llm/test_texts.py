@@ -140,3 +140,13 @@ def test_personal_data_and_what_discloses_it(spark):
     assert privacy.sanitised(texts[0], found[0]) == "red green blue  writes [email] about it"
     assert privacy.sanitised(texts[40], found[40]) == "pay [card], call [phone], host [ip] not 300.1.1.1"
     assert all(not found[i] for i in (10, 41, 42)) and len(found) == len(rows)
+
+
+def test_copied_documents_keep_their_disclosing_words(spark):
+    """A made-up name stands next to one made-up address in three passages of a document with ten copies."""
+    others = ["red green blue", "one two three", "north south east"]
+    text = " and so on".join(f"{o} Zanthe writes zz@example.org about it" + " and" * 9 for o in others)
+    rows = [(i, text) for i in range(10)] + [(i, f"writes about it and so on {' '.join(others)}") for i in range(10, 40)]
+    found = privacy.private_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    terms = {r.doc_id: [text[s.start:s.end] for s in r.spans if privacy.KINDS[s.kind] == "term"] for r in found}
+    assert all(terms[i] == (["Zanthe"] * 3 if i < 10 else []) for i in range(40))
