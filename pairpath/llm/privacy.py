@@ -8,9 +8,12 @@ information that the entity itself carries. Its shortfall is ``-log p(entity | w
 a word discloses an entity if, of all documents with the word, at least a given share has
 it near the entity. Such words are marked next to the entity's mentions.
 
-A word also needs several different contexts, and copies of a context count once there, so
-that chance neighbours and copied documents don't mark ordinary words. Copies do count in the
-share, on both sides of it.
+With few different contexts that share says little: any rare word near an entity that is
+mentioned once has it at one. The estimate is therefore smoothed: contexts short of a given
+number count as if seen with a prior share, which is higher for words written like a name,
+with a capital. So a name that occurs only beside a single mention is marked, and an ordinary
+rare word isn't. Copies of a context count once, but copied documents do count in the share, on
+both sides of it.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -28,12 +31,15 @@ from pairpath.llm.tables import broadcast_if_small, slices, staged, utf8
 
 KINDS = ("email", "ip", "card", "phone", "term")
 
-# Words on each side of a mention, contexts that a word needs, and the share of a word's
-# documents from which it counts as disclosing.
+# Words on each side of a mention, different contexts from which a word's share of documents is
+# taken as it is, and the share from which the word counts as disclosing.
 REACH = 8
 CONTEXTS = 3
 DISCLOSED = 0.5
 
+# The prior share of a word with a capital; other words have none.
+NAMED = 0.25
+
 # Candidate words that one pass over the corpus counts.
 PASS_WORDS = 1_000_000
 
@@ -93,7 +99,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
     near = pa.struct([
         ("entity", pa.int64()), ("context", pa.int64()), ("word", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
-        ("first", pa.bool_()),
+        ("first", pa.bool_()), ("named", pa.bool_()),
     ])
     signed = lambda text: xxh64_intdigest(text) - (1 << 63)
     for batch in slices(batches, "bytes"):
@@ -113,7 +119,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     word = text[x:y].lower()
                     around.append({
                         "entity": entity, "context": context, "word": word, "start": x, "end": y,
-                        "first": (entity, word) not in met,
+                        "first": (entity, word) not in met, "named": text[x].isupper(),
                     })
                     met.add((entity, word))
             words.append(around)
@@ -138,15 +144,24 @@ def _documents_with(words: frozenset[str]):
     return run
 
 
+def _discloses(share: Column) -> Column:
+    """Whether a pair's smoothed ``share`` of documents is high enough, given its ``contexts``."""
+    seen = F.least("contexts", F.lit(CONTEXTS))
+    prior = F.when(F.col("named"), NAMED).otherwise(0.0)
+    return seen * share + (CONTEXTS - seen) * prior >= CONTEXTS * DISCLOSED
+
+
 def _disclosing(docs: DataFrame, near: DataFrame) -> DataFrame:
     """``(entity, word)`` pairs in which the word gives the entity away.
 
     ``first`` is true in one row of ``near`` for each document and pair.
     """
     met = near.groupBy("entity", "word").agg(
-        F.count_distinct("context").alias("contexts"), F.count_if("first").alias("together")
+        F.count_distinct("context").alias("contexts"), F.count_if("first").alias("together"),
+        F.bool_or("named").alias("named"),
     )
-    pairs = staged(met.where(F.col("contexts") >= CONTEXTS), "word-entity-pairs")
+    # Pairs that wouldn't pass even if the word occurred nowhere else needn't be counted.
+    pairs = staged(met.where(_discloses(F.lit(1.0))), "word-entity-pairs")
     words = staged(pairs.select("word").distinct(), "candidate-words")
     passes = -(-words.count() // PASS_WORDS)
     counts = None
@@ -158,7 +173,7 @@ def _disclosing(docs: DataFrame, near: DataFrame) -> DataFrame:
     if counts is None:
         return pairs.select("entity", "word")
     totals = counts.groupBy("word").agg(F.sum("documents").alias("documents"))
-    return pairs.join(totals, "word").where(F.col("together") >= DISCLOSED * F.col("documents")).select("entity", "word")
+    return pairs.join(totals, "word").where(_discloses(F.col("together") / F.col("documents"))).select("entity", "word")
 
 
 def private_spans(docs: DataFrame) -> DataFrame:
@@ -173,7 +188,7 @@ def private_spans(docs: DataFrame) -> DataFrame:
         rows.mapInArrow(
             _scan,
             "doc_id long, spans array<struct<kind:int,start:int,end:int>>, "
-            "near array<struct<entity:long,context:long,word:string,start:int,end:int,first:boolean>>",
+            "near array<struct<entity:long,context:long,word:string,start:int,end:int,first:boolean,named:boolean>>",
         ).withColumn("row", F.monotonically_increasing_id()),
         "private-data",
     )

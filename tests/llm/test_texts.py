@@ -150,3 +150,19 @@ def test_copied_documents_keep_their_disclosing_words(spark):
     found = privacy.private_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     terms = {r.doc_id: [text[s.start:s.end] for s in r.spans if privacy.KINDS[s.kind] == "term"] for r in found}
     assert all(terms[i] == (["Zanthe"] * 3 if i < 10 else []) for i in range(40))
+
+
+def test_names_beside_data_mentioned_once_or_twice(spark):
+    """Made-up people: names and a nickname that occur only there, beside common and rare words."""
+    texts = [
+        "The report was sent by Quenby to qq@example.org before noon",
+        "The bill was paid by mirrik from mm@example.org after lunch", "Ask mirrik or write to mm@example.org about it",
+        "The report was kept by Ottoline in a perfunctory way, see oo@example.org for more",
+    ]
+    rest = ["The report was sent before noon", "The bill was paid after lunch", "Ask or write to us about it", "See more, kept by us"]
+    rows = list(enumerate(texts + rest * 5))
+    found = privacy.private_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    text = dict(rows)
+    terms = {r.doc_id: [text[r.doc_id][s.start:s.end] for s in r.spans if privacy.KINDS[s.kind] == "term"] for r in found}
+    assert [terms[i] for i in range(4)] == [["Quenby"], ["mirrik"], ["mirrik"], ["Ottoline"]]
+    assert not any(terms[i] for i in range(4, len(rows)))
