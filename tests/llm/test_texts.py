@@ -77,6 +77,19 @@ def test_languages_of_held_out_documents(spark, data_dir, documents):
     assert language_id.in_known_language(documents, None).count() == 0
 
 
+def test_documents_in_an_unlearned_language_are_rejected(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).where("text rlike '[a-z]' AND lang IS NOT NULL")
+    for left_out in ("de", "fr"):
+        model = language_id.fit(docs.where(~queries.held_out() & (F.col("lang") != left_out)))
+        new = docs.where(queries.held_out() | (F.col("lang") == left_out)).select(
+            (F.col("lang") == left_out).alias("unlearned"), F.length("text").alias("size"),
+            language_id.identify(model)["accepted"].alias("accepted"),
+        ).collect()
+        assert all(r.accepted for r in new if not r.unlearned)
+        long = [r.accepted for r in new if r.unlearned and r["size"] > 300]
+        assert len(long) > 50 and sum(long) < 0.05 * len(long)
+
+
 def test_every_prefix_has_the_tokenizers_count(tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
     counter, tokenizer = token_counts.PrefixCounter(path), Tokenizer.from_file(path)
