@@ -12,12 +12,14 @@ largest difference of their table rows and only survivors are compared bit by bi
 The tables are built per bucket: a fingerprint is cut into blocks, and two within ``d``
 bits agree in all but ``d`` blocks at least, so each choice of blocks that may agree names
 one bucket. No pair is missed, and unrelated fingerprints rarely meet. A bucket returns a
-link or two per member, not its pairs.
+link or two per member, not its pairs. A very large bucket is cut into slices, and every two
+slices are compared apart from the others, so that no task searches all of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -35,6 +37,11 @@ PIVOTS = np.random.default_rng(7).integers(0, 2**64, 8, np.uint64)
 # Buckets up to this size are compared all at once, larger ones by search from seeds.
 SMALL_BUCKET = 16
 
+# Members of a slice. Buckets of more than two slices are cut, as estimated from one
+# fingerprint in ``SAMPLED``.
+SLICE = 16_384
+SAMPLED = 64
+
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
@@ -164,20 +171,42 @@ def _links(distance: int):
     return run
 
 
-def near_links(prints: DataFrame, distance: int, rows: int) -> DataFrame:
-    """Links ``(a, b)`` that connect every pair of ``prints(print)`` within ``distance`` bits.
+def _buckets(prints: DataFrame, distance: int, rows: int) -> list[DataFrame]:
+    """``(choice, part, print)`` dealt out by bucket, which ``choice`` and ``part`` name.
 
-    ``prints`` are distinct. Pairs may be joined through others instead of directly.
+    If there are very large buckets, they come as a second frame, in which every two slices
+    of one form a bucket and there are as many partitions as such buckets.
     """
     masks = [m - (1 << 64) if m >> 63 else m for m in _blocks(distance, rows)]
     keyed = prints.select(
         "print",
         F.posexplode(F.array(*[F.col("print").bitwiseAND(F.lit(m)) for m in masks])).alias("choice", "part"),
     ).select(F.col("choice").cast("long").alias("choice"), "part", "print")
-    return (
-        keyed.repartition("choice", "part").sortWithinPartitions("choice", "part")
-        .mapInArrow(_links(distance), "a long, b long")
-    )
+    key = ["choice", "part"]
+    sample = keyed.where(F.pmod(F.xxhash64("print"), F.lit(SAMPLED)) == 0)
+    sizes = sample.groupBy(key).agg(F.ceil(F.count("*") * SAMPLED / SLICE).alias("slices"))
+    large = staged(sizes.where("slices > 2"), "large-buckets")
+    pairs = large.agg(F.sum(F.expr("slices * (slices - 1) div 2"))).first()[0]
+    if not pairs:
+        return [keyed.repartition(*key)]
+    large = broadcast_if_small(large)
+    own = F.pmod(F.xxhash64(F.lit("slice"), "print"), F.col("slices"))
+    met = keyed.join(large, key).withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0L, slices - 1)")))
+    pair = F.least("own", "other") * F.col("slices") + F.greatest("own", "other")
+    cut = met.where("own != other").select((F.col("choice") + len(masks) * pair).alias("choice"), "part", "print")
+    return [keyed.join(large, key, "left_anti").repartition(*key), cut.repartition(pairs, *key)]
+
+
+def near_links(prints: DataFrame, distance: int, rows: int) -> DataFrame:
+    """Links ``(a, b)`` that connect every pair of ``prints(print)`` within ``distance`` bits.
+
+    ``prints`` are distinct. Pairs may be joined through others instead of directly.
+    """
+    links = [
+        dealt.sortWithinPartitions("choice", "part").mapInArrow(_links(distance), "a long, b long")
+        for dealt in _buckets(prints, distance, rows)
+    ]
+    return reduce(DataFrame.unionByName, links)
 
 
 def near_groups(docs: DataFrame, distance: int = 3, width: int = 3) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from pairpath.llm import exact_dedup, near_dedup, rice
@@ -98,3 +99,25 @@ def test_every_near_pair_is_connected(spark, rows):
     for r in found:
         by_component.setdefault(r.component, set()).add(r.node % 2**64)
     assert {frozenset(g) for g in by_component.values()} == {frozenset(g) for g in groups(prints, 3) if len(g) > 1}
+
+
+def test_large_buckets_are_compared_in_slices(spark, monkeypatch):
+    """Fingerprints that share their upper half, loosely linked, with slices of 50."""
+    monkeypatch.setattr(near_dedup, "SLICE", 50)
+    monkeypatch.setattr(near_dedup, "SAMPLED", 1)
+    low = np.unique(np.random.default_rng(3).integers(0, 1 << 14, 600)) * 0x10001 % (1 << 31)
+    prints = spark.createDataFrame([(int(x),) for x in low], "print long")
+    sizes = [b.groupBy("choice", "part").count().agg(F.max("count")).first()[0] for b in near_dedup._buckets(prints, 3, len(low))]
+    assert len(sizes) == 2 and max(sizes) < 3 * 50
+
+    def joined(links):
+        group = {int(x): {int(x)} for x in low}
+        for a, b in links:
+            if group[a] is not group[b]:
+                group[a] |= group[b]
+                group.update(dict.fromkeys(group[b], group[a]))
+        return {frozenset(g) for g in group.values()}
+
+    near = [(int(a), int(b)) for a in low for b in low[np.bitwise_count(low ^ a) <= 3]]
+    found = [(r.a, r.b) for r in near_dedup.near_links(prints, 3, len(low)).collect()]
+    assert all((a ^ b).bit_count() <= 3 for a, b in found) and joined(found) == joined(near)
