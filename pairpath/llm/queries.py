@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairpath.llm import (
     decontaminate,
     exact_dedup,
     language_id,
+    minhash_forest,
     near_dedup,
     packing,
+    phrases,
+    prefix_trie,
     privacy,
     sharding,
     token_counts,
@@ -138,3 +141,44 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")
     )
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language, of phrases that occur 30 times or more."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def reopened(turns: DataFrame) -> DataFrame:
+    """Turns of conversations whose openings are replaced, so that many share them.
+
+    Of every twenty conversations by id, all take their first turns, 0 to 3 by a checksum of
+    the id, from the first one, and go on with their own turns after as many. An opening that is
+    absent or shorter leaves fewer turns, perhaps none.
+    """
+    order = Window.partitionBy("conv_id").orderBy("turn", "digest")
+    opening = F.crc32(F.col("conv_id").cast("string")) % 4
+    placed = turns.withColumn("place", F.row_number().over(order).cast("long"))
+    own = placed.where(F.col("place") > opening).drop("turn").withColumnRenamed("place", "turn")
+    first = (F.col("conv_id") - F.pmod("conv_id", F.lit(20))).alias("first_id")
+    ids = turns.select("conv_id").distinct().select("conv_id", first, opening.alias("opening"))
+    heads = placed.where("place <= 3 AND pmod(conv_id, 20) = 0").select(
+        F.col("conv_id").alias("first_id"), F.col("place").alias("turn"), "digest", "words"
+    )
+    taken = ids.join(heads, "first_id").where("turn <= opening").select("conv_id", "digest", "words", "turn")
+    present = ids.select("conv_id", F.lit(None).cast("binary").alias("digest"), F.lit(0).cast("long").alias("words"),
+                         F.lit(0).cast("long").alias("turn"))
+    return own.unionByName(taken).unionByName(present)
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix trie of all conversations, with shared openings put in."""
+    return prefix_trie.prefix_nodes(reopened(prefix_trie.turn_digests(_table(spark, folder, "conversations"))))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest id among those that share four fifths of its shingles.
+
+    Shingles have four words here.
+    """
+    found = minhash_forest.similar_groups(_table(spark, folder, "documents"), width=4)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

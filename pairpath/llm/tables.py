@@ -80,3 +80,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = BATCH_BY
                 start, held = i, 0
             held += int(size)
         yield batch.slice(start)
+
+
+def gathered(batches: Iterator[pa.RecordBatch], column: str, limit: int = BATCH_BYTES) -> Iterator[pa.Table]:
+    """Put record batches together until they hold about ``limit`` bytes of ``column``."""
+    held, size = [], 0
+    for batch in slices(batches, column, limit):
+        held.append(batch)
+        size += batch.column(column).nbytes
+        if size >= limit:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
