@@ -69,6 +69,7 @@ class PrefixCounter:
         byte_of = {letter: byte for byte, letter in BYTE_LETTERS.items()}
         vocabulary = data["model"]["vocab"]
         self.special = [t["content"] for t in data["added_tokens"]]
+        self.specials = regex.compile(f"({'|'.join(map(regex.escape, sorted(self.special, key=len, reverse=True)))})")
         self.ids = {bytes(byte_of[c] for c in t): i for t, i in vocabulary.items() if t not in self.special}
         self.longest = max(map(len, self.ids))
         self.merges: dict[tuple[int, int], int] = {}
@@ -143,12 +144,16 @@ class PrefixCounter:
         if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
             counts = self._counts(text)
             return array("b", map(int.__sub__, counts[1:], counts)).tobytes()
-        for special in self.special:
-            if special in text:
-                before, _, after = text.partition(special)
-                cut = array("b", self.exact(before + special[:-1]))
-                cut.append(sum(array("b", self.exact(before))) + 1 - sum(cut))
-                return cut.tobytes() + self.exact(after)
+        *pairs, rest = self.specials.split(text) if self.special else [text]
+        tables = []
+        for before, special in zip(pairs[::2], pairs[1::2]):
+            cut = array("b", self._plain(before + special[:-1]))
+            cut.append(sum(array("b", self._plain(before))) + 1 - sum(cut))
+            tables.append(cut.tobytes())
+        return b"".join([*tables, self._plain(rest)])
+
+    def _plain(self, text: str) -> bytes:
+        """The table of a text without special tokens' strings."""
         counts, base, at = [0], 0, 0
         while at < len(text):
             spaces = _SPACES.match(text, at)
