@@ -31,9 +31,11 @@ from pairpath.llm.tables import slices, utf8
 
 CAPACITY = 2048
 
-# Windows that are balanced together, and the longest piece of a remainder.
+# Windows that are balanced together, the longest piece of a remainder, and the size up to which
+# short pieces are balanced as one, so that a batch has at most 8,192 to balance.
 BATCH_WINDOWS = 256
 PIECE = 256
+TOGETHER = 64
 
 # Words whose ids a Python worker remembers.
 CACHED_WORDS = 500_000
@@ -41,6 +43,9 @@ CACHED_WORDS = 500_000
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _LOWER = bytes(32 if b in b"\n\t\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
+# Special tokens' brackets, and combining marks (U+0300 to U+036F).
+_CASED = re.compile(rb"<\||\xcc|\xcd[\x80-\xaf]")
+
 # Letters a-z and U+00DF to U+00FF, and such a word followed by ASCII marks; apostrophes may
 # belong to a contraction.
 _LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
@@ -52,8 +57,9 @@ class Encoder(dict):
 
     Such a tokenizer gives a text's ids word by word, so each word is encoded once and its
     ids are kept here, under its bytes. Plain lower-case letters go to the tokenizer's
-    model at once, as its normalisation would leave them as they are. Texts with special
-    tokens' brackets keep their case, as those are matched before lower-casing.
+    model at once, as its normalisation would leave them as they are. Some texts keep their
+    case: those with special tokens' brackets, which are matched before lower-casing, and those
+    with combining marks, which join their letter before it.
     """
 
     def __init__(self, path: str):
@@ -80,7 +86,7 @@ class Encoder(dict):
         """The text's ids, without special tokens at its ends."""
         if len(self) > CACHED_WORDS:
             self.clear()
-        words = (text.translate(_LOWER) if b"<|" not in text else text).split(b" ")
+        words = (text if _CASED.search(text) else text.translate(_LOWER)).split(b" ")
         return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
 
 
@@ -121,6 +127,17 @@ def balance(sizes: list[int], windows: int) -> tuple[np.ndarray, int]:
     return np.array([places[i][0] for i in range(len(sizes))]), int(heap[0][2][0])
 
 
+def joined(sizes: list[int], least: int) -> np.ndarray:
+    """Numbers that join neighbouring pieces until they have ``least`` tokens together."""
+    out, group, held = [], 0, 0
+    for size in sizes:
+        out.append(group)
+        held += size
+        if held >= least:
+            group, held = group + 1, 0
+    return np.array(out)
+
+
 def windows_for(sizes: list[int], capacity: int) -> np.ndarray:
     """The window of each piece, over as few windows as differencing can fit them into."""
     windows = max(1, -(-sum(sizes) // capacity))
@@ -152,7 +169,9 @@ def _pack(tokenizer: str, end: int, capacity: int):
         def settle() -> None:
             """Balance the waiting pieces; neighbours that meet in a window become one again."""
             nonlocal sequence, waiting
-            placed = windows_for([b - a for _, a, b, _ in rest], capacity)
+            sizes = [b - a for _, a, b, _ in rest]
+            group = joined(sizes, min(TOGETHER, capacity // 8))
+            placed = windows_for(np.bincount(group, sizes).astype(int).tolist(), capacity)[group]
             last, offset = None, 0
             for i in np.argsort(placed, kind="stable"):
                 doc_id, a, b, ids = rest[i]
