@@ -19,8 +19,10 @@ both sides of it.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -87,12 +89,19 @@ def find(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _near(text: str, start: int, end: int) -> list[tuple[int, int]]:
-    """The ``REACH`` words before and after a span, within a bounded stretch of text."""
-    low, high = max(0, start - 40 * REACH), end + 40 * REACH
-    before = [m.span() for m in _WORD.finditer(text, low, start)]
-    after = [m.span() for m in _WORD.finditer(text, end, high)]
-    return before[-REACH:] + after[:REACH]
+def _near(text: str, found: list[tuple[str, int, int]]) -> Iterator[list[tuple[int, int]]]:
+    """For each span in ``found``, the places of the ``REACH`` words on each side of it.
+
+    Words that are part of any span are left out.
+    """
+    words = [m.span() for m in _WORD.finditer(text)] if found else []
+    starts, ends = [a for a, _ in words], [b for _, b in words]
+    spans = sorted((a, b) for _, a, b in found)
+    opened, reached = [a for a, _ in spans], list(accumulate((b for _, b in spans), max))
+    free = lambda x, y: not (at := bisect_left(opened, y)) or reached[at - 1] <= x
+    for _, a, b in found:
+        before, after = bisect_right(ends, a), bisect_left(starts, b)
+        yield [w for w in words[max(0, before - REACH):before] + words[after:after + REACH] if free(*w)]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,10 +118,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = find(text)
             spans.append([{"kind": KINDS.index(k), "start": a, "end": b} for k, a, b in found])
             around, met = [], set()
-            for _, a, b in found:
-                places = [
-                    (x, y) for x, y in _near(text, a, b) if not any(x < end and y > start for _, start, end in found)
-                ]
+            for (_, a, b), places in zip(found, _near(text, found)):
                 context = signed(" ".join(text[x:y].lower() for x, y in places))
                 entity = signed(text[a:b])
                 for x, y in places:
