@@ -244,7 +244,10 @@ def near_groups(docs: DataFrame, distance: int = 3, width: int = 3) -> DataFrame
 
 
 def without_near_copies(docs: DataFrame, distance: int = 3, width: int = 3) -> DataFrame:
-    """``docs`` with one document of each group of near copies, every column as it was."""
+    """``docs`` with one document of each group of near copies, every column as it was.
+
+    Rows that repeat both id and text are one document and stay or go together.
+    """
     gone = near_groups(docs, distance, width).where("NOT kept").select("doc_id", "text_hash").distinct()
     gone = broadcast_if_small(staged(gone, "near-copies"))
     keyed = packed(docs, id=F.col("doc_id").cast("long"), hash=F.xxhash64(text_of("text")))

@@ -45,7 +45,8 @@ def packed(docs: DataFrame, **keys: Column) -> DataFrame:
     Joins then can't confuse the caller's columns, whatever their names, with their own;
     ``select("row.*")`` brings them back.
     """
-    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), *[k.alias(n) for n, k in keys.items()])
+    columns = [F.col(f"`{c.replace('`', '``')}`") for c in docs.columns]
+    return docs.select(F.struct(*columns).alias("row"), *[k.alias(n) for n, k in keys.items()])
 
 
 def parts_for(rows: int, rows_per_part: int, df: DataFrame) -> int:

@@ -26,7 +26,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairpath.llm.tables import broadcast_if_small, staged, utf8
+from pairpath.llm.tables import broadcast_if_small, slices, staged, utf8
 
 FILE_BYTES = 1 << 30
 
@@ -78,7 +78,7 @@ def _write(folder: str, date: str):
         store.create_dir(root, recursive=True)
         name, out, offset = "", None, 0
         try:
-            for batch in batches:
+            for batch in slices(batches, "payload"):
                 index = []
                 for page in batch.to_pylist():
                     if out is None or offset >= FILE_BYTES:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import defaultdict
 
@@ -106,6 +107,12 @@ def test_every_prefix_has_the_tokenizers_count(tokenizers):
         assert token_counts.tokens_in(table, cut) <= 3
 
 
+def test_many_special_strings_are_counted(tokenizers):
+    counter = token_counts.PrefixCounter(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    line = token_counts.tokens_in(counter.table("<|endoftext|>\n<|endoftext|>")) - 1
+    assert token_counts.tokens_in(counter.table("<|endoftext|>\n" * 100_000)) == 100_000 * line
+
+
 def test_token_counts_of_documents(documents, nothing, tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
@@ -135,6 +142,22 @@ def test_packing_keeps_every_token_once(documents, nothing, tokenizers):
     assert packing.pack(nothing, path).count() == 0
 
 
+def test_ids_of_capitals_with_combining_marks(tokenizers):
+    """Random letters and marks, composed or not, get the tokenizer's ids."""
+    path = os.path.join(tokenizers, "word_bpe_49k.json")
+    encoder, tokenizer, draw = packing.Encoder(path), Tokenizer.from_file(path), random.Random(4)
+    parts = [*"JTHWEAjthwea .\n\t", *map(chr, range(0x300, 0x36F)), "É", "ß", "\u0391", "<|endoftext|>"]
+    for _ in range(3000):
+        text = "".join(draw.choices(parts, k=draw.randrange(12)))
+        assert encoder.encode(text.encode()).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_many_tiny_pieces_are_balanced_together():
+    group = packing.joined([1] * 500_000 + [256] * 10, packing.TOGETHER)
+    sizes = np.bincount(group, [1] * 500_000 + [256] * 10)
+    assert len(sizes) < 8200 and sizes.max() < packing.TOGETHER + packing.PIECE and (np.diff(group) >= 0).all()
+
+
 def test_differencing_gives_near_equal_windows():
     sizes = np.random.default_rng(5).integers(1, 257, 900).tolist()
     placed = packing.windows_for(sizes, 2048)
@@ -142,6 +165,40 @@ def test_differencing_gives_near_equal_windows():
     assert loads.max() <= 2048 and loads.max() - loads.min() <= 32
 
 
+def luhn(digits):
+    return sum(sum(map(int, str(int(d) * (1 + i % 2)))) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def by_form(text):
+    """Personal data by the bare patterns, leftmost and without retries."""
+    out = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text):
+        out += [("ip", *m.span())] if all(int(p) <= 255 for p in m[0].split(".")) else []
+    for kind, pattern, low, high in (("card", r"[0-9]([\x20-]?[0-9])+", 13, 19), ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 9, 15)):
+        for m in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", m[0])
+            out += [(kind, *m.span())] if low <= len(digits) <= high and (kind == "phone" or luhn(digits)) else []
+    return out
+
+
+def test_personal_data_by_form():
+    """Random made-up strings of the characters that the patterns turn on."""
+    draw = random.Random(6)
+    parts = ["a", "b.c", "@", ".", "x@y.z", "+1", "4111 1111 1111 1111", "10.0.0.1", "-", " ", "(", ")", "255", "7", "é", "999"]
+    for _ in range(20_000):
+        text = "".join(draw.choices(parts, k=draw.randrange(14)))
+        assert privacy.find(text) == by_form(text), repr(text)
+
+
+def test_words_near_many_addresses():
+    """Made-up addresses, 20,000 in one text, with words of any length around them."""
+    text = " ".join(f"name{'x' * (i % 400)} a{i}@example.org" for i in range(20_000))
+    found = privacy.find(text)
+    near = list(privacy._near(text, found))
+    assert len(found) == len(near) == 20_000
+    assert [text[a:b] for a, b in near[0]] == ["name", "namex", "namexx"]
+
+
 def test_personal_data_and_what_discloses_it(spark):
     """Made-up people and numbers: one odd name occurs only next to one address."""
     others = ["red green blue", "one two three", "north south east", "iron gold tin"]
