@@ -9,7 +9,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairpath.operators import approx, components, graph, model, pagerank, paths, ratings, routes, similarity, stats
+from pairpath.operators import (
+    approx,
+    backbone,
+    backtest,
+    closures,
+    companions,
+    components,
+    graph,
+    model,
+    pagerank,
+    paths,
+    ratings,
+    routes,
+    similarity,
+    stats,
+    timeline,
+)
 from pairpath.plans import incremental, jobs, reports
 from pairpath.session import configure, scratch_path
 from pairpath.sources import lines, tables
@@ -317,6 +333,32 @@ def co_rating_incremental(spark: SparkSession, folder: str) -> DataFrame:
                                              scratch_path(spark, "co-ratings"))
 
 
+# Deeper looks at both domains ------------------------------------------------------------
+
+def cheapest_backbone(spark: SparkSession, folder: str) -> DataFrame:
+    return backbone.cheapest_backbone(_links(spark, folder))
+
+
+def closure_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return closures.closure_impact(_links(spark, folder))
+
+
+def user_pair_overlap_topk(spark: SparkSession, folder: str) -> DataFrame:
+    return companions.most_common_raters(_ratings(spark, folder))
+
+
+def rating_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.rating_periods(_ratings(spark, folder))
+
+
+def next_movie_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.next_movie_transitions(_ratings(spark, folder))
+
+
+def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return backtest.recommendation_backtest(_ratings(spark, folder))
+
+
 # Building blocks, each run on the tables ------------------------------------------------
 # The route steps show round 3 of a search from HUB1: the state after two rounds, the
 # candidates of the third, the best of them, the merged state and its improvement count.

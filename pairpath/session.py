@@ -63,6 +63,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint root and read it back.
+
+    Unlike a checkpoint the result has its true size, from which the planner chooses joins.
+    Loops that join their own results need this: estimates would multiply every round.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def scratch_schema(spark: SparkSession, name: str) -> Iterator[str]:
     """A new schema under the checkpoint root, dropped with its tables and files at the end."""
