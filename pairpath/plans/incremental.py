@@ -4,8 +4,8 @@ Each batch adds parts to a :class:`~pairpath.plans.store.Store` and is committed
 together with what it covered, so files and rows are applied exactly once however runs are
 split, batched or interrupted:
 
-* current ratings keep the most recent rating of each batch and merge with ``max``;
-* histories keep the ratings themselves, covered up to an arrival time;
+* current ratings and histories are tables with one row per key, of which a batch replaces what
+  it touches; what each day of arrival held is noted with them;
 * co-ratings keep, per touched user, all of the user's entries with the batch's number, and
   the greatest number counts.
 """
@@ -24,22 +24,32 @@ from pairpath.session import cut_lineage
 from pairpath.sources.lines import ingest_rating_lines
 
 
-def arrivals(store: Store, ratings: DataFrame, cuts: Sequence[str]) -> Iterator[tuple[DataFrame, dict]]:
-    """The rows that arrived since the last commit, split at ``cuts`` of ``ingested_at``.
+def _days(ratings: DataFrame) -> dict[str, str]:
+    """For each day of arrival, the number of its rows and a checksum of what they hold."""
+    row = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in sorted(ratings.columns)])
+    days = ratings.groupBy(F.to_date("ingested_at").cast("string").alias("day")).agg(
+        F.concat_ws(":", F.count(F.lit(1)), F.sum(row.cast("decimal(20)"))).alias("held"))
+    return {r["day"]: r["held"] for r in days.collect()}
 
-    Each batch comes with the notes to commit: the arrival time up to which it reaches. Where
-    earlier runs cut doesn't matter.
+
+def arrivals(store: Store, ratings: DataFrame, cuts: Sequence[str]) -> Iterator[tuple[DataFrame, DataFrame | None, dict]]:
+    """What the store doesn't hold yet, in batches cut at ``cuts`` of ``ingested_at``.
+
+    A commit notes for each day of arrival what its rows hold, so rows are found whenever they
+    turn up, also with an arrival time that earlier runs have passed. Each batch consists of whole
+    days; a cut within a day comes before it. It comes with the notes to commit and, if some
+    of its days were applied before with other rows, with all rows applied so far or now.
     """
-    for cut in [*cuts, None]:
-        upto = store.latest()["notes"].get("upto")
-        batch = ratings
-        if upto is not None:
-            batch = batch.where(F.unix_micros("ingested_at") > upto)
-        if cut is not None:
-            batch = batch.where(F.col("ingested_at") < F.lit(cut).cast("timestamp"))
-        last = batch.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
-        if last is not None:
-            yield batch.where(F.unix_micros("ingested_at") <= last), {"upto": last}
+    now, done = _days(ratings), dict(store.latest()["notes"].get("days", {}))
+    day = F.to_date("ingested_at").cast("string")
+    changed = sorted(d for d in now if d in done and done[d] != now[d])
+    fresh = sorted(d for d in now if d not in done)
+    edges = [*sorted(str(c)[:10] for c in cuts), "9"]
+    batches = [changed] + [[d for d in fresh if low <= d < high] for low, high in zip(["", *edges], edges)]
+    for days in filter(None, batches):
+        done |= {d: now[d] for d in days}
+        again = ratings.where(day.isin(sorted(done))) if days is changed else None
+        yield ratings.where(day.isin(days)), again, {"days": done}
 
 
 # Latest rating per user and movie ------------------------------------------------------
@@ -56,15 +66,11 @@ def merge_latest(store: Store, batch: DataFrame, notes: dict | None = None) -> N
     """Merge one batch of ratings; batches may come in any order, and again."""
     rated = batch.where(F.col("rating").isNotNull())
     best = _most_recent(rated.select("user_id", "movie_id", recency_key().alias("w")))
-    if store.crowded("latest"):
-        merged = _most_recent(store.read("latest", _LATEST).unionByName(best))
-        store.commit({"latest": merged}, notes=notes, replace=["latest"])
-    else:
-        store.commit({"latest": best}, notes=notes)
+    store.upsert("latest", best, ["user_id", "movie_id"], notes, lambda old, new: _most_recent(old.unionByName(new)))
 
 
 def current_ratings(store: Store) -> DataFrame:
-    return _most_recent(store.read("latest", _LATEST)).select(
+    return store.read("latest", _LATEST).select(
         "user_id", "movie_id", F.col("w.rating").alias("rating"), F.col("w.rated_at").alias("rated_at")
     )
 
@@ -72,7 +78,7 @@ def current_ratings(store: Store) -> DataFrame:
 def latest_rating_upsert(spark: SparkSession, ratings: DataFrame, path: str, cuts: Sequence[str]) -> DataFrame:
     """Apply what arrived since the last run, in batches, and return the current ratings."""
     store = Store(spark, path)
-    for batch, notes in arrivals(store, ratings, cuts):
+    for batch, _, notes in arrivals(store, ratings, cuts):
         merge_latest(store, batch, notes)
     return current_ratings(store)
 
@@ -87,13 +93,31 @@ def histories_of(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("movie_id", "rating"))).alias("items"))
 
 
+_HISTORIES = "user_id string, items array<struct<movie_id:string,rating:int>>"
+
+
+def add_to_histories(store: Store, rated: DataFrame, notes: dict | None = None) -> None:
+    """Add new ratings to the stored histories of their users."""
+
+    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.unionByName(new).groupBy("user_id").agg(F.sort_array(F.flatten(F.collect_list("items"))).alias("items"))
+
+    store.upsert("histories", histories_of(rated), ["user_id"], notes, merge)
+
+
 def histories_upsert(spark: SparkSession, ratings: DataFrame, path: str, cuts: Sequence[str]) -> DataFrame:
-    """Apply what arrived since the last run, in batches, and return the histories."""
+    """Apply what arrived since the last run, in batches, and return the stored histories.
+
+    If a day that was applied before has other rows now, its users' histories are built anew.
+    """
     store = Store(spark, path)
-    for batch, notes in arrivals(store, ratings, cuts):
-        rated = batch.where(F.col("rating").isNotNull()).select("user_id", "movie_id", "rating")
-        store.commit({"ratings": rated}, notes=notes)
-    return histories_of(store.read("ratings", _RATINGS))
+    for batch, again, notes in arrivals(store, ratings, cuts):
+        if again is None:
+            add_to_histories(store, batch.where(F.col("rating").isNotNull()), notes)
+        else:
+            touched = again.where("rating IS NOT NULL").join(batch.select("user_id").distinct(), "user_id", "left_semi")
+            store.upsert("histories", histories_of(touched), ["user_id"], notes)
+    return store.read("histories", _HISTORIES)
 
 
 # Incremental co-ratings ------------------------------------------------------------------

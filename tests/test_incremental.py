@@ -40,6 +40,31 @@ def test_histories_with_other_cuts_and_later_rows(spark, ratings, out_dir):
     assert same(inc.histories_upsert(spark, ratings, path, []), R.user_histories(ratings))
 
 
+def test_rows_that_turn_up_with_a_passed_arrival_time(spark, ratings, out_dir):
+    """New rows with the last, an equal and an earlier ``ingested_at`` than what was applied."""
+    last = ratings.selectExpr("max(ingested_at)").first()[0]
+    late = spark.createDataFrame(
+        [("new", "m", 1, last, last), ("new", "m", 2, None, last.replace(year=last.year - 1)), ("old", "n", 3, None, last)],
+        "user_id string, movie_id string, rating int, rated_at timestamp, ingested_at timestamp")
+    more = ratings.unionByName(late).unionByName(ratings.limit(20))
+    for run, expected in (
+        (inc.histories_upsert, R.user_histories), (inc.latest_rating_upsert, lambda r: stats.latest_ratings(r).drop("versions")),
+    ):
+        path = os.path.join(out_dir, run.__name__)
+        run(spark, ratings, path, CUTS)
+        assert same(run(spark, more, path, CUTS), expected(more))
+
+
+def test_many_small_batches_keep_few_parts(spark, out_dir):
+    store = Store(spark, os.path.join(out_dir, "many"))
+    rows = [(f"u{i % 7}", f"m{i}", i) for i in range(40)]
+    for row in rows:
+        inc.add_to_histories(store, spark.createDataFrame([row], inc._RATINGS))
+    assert len(store.latest()["parts"]["histories"]) <= 8
+    stored = store.read("histories", inc._HISTORIES)
+    assert stored.count() == 7 and same(stored, inc.histories_of(spark.createDataFrame(rows, inc._RATINGS)))
+
+
 def test_latest_in_any_order_and_again(spark, ratings, out_dir):
     expected = stats.latest_ratings(ratings).drop("versions")
     store = Store(spark, os.path.join(out_dir, "any-order"))
