@@ -27,6 +27,9 @@ from pairpath.session import append_bucketed, cut_lineage, scratch_schema
 
 HUBS = [f"HUB{i}" for i in range(1, 9)]
 
+# Ways through a vertex (edges in times edges out) up to which they become steps of their own.
+WAYS_THROUGH = 64
+
 # Out-edges of one vertex above which they are cut into slices of about this size.
 SLICE_EDGES = 100_000
 
@@ -45,6 +48,25 @@ def routing_edges(links: DataFrame) -> DataFrame:
     )
 
 
+def double_steps(edges: DataFrame) -> DataFrame:
+    """``edges`` and all their pairs in a row as steps ``(src, dst, weight, hops, via)``.
+
+    A search over these steps needs half the rounds and finds the same routes. ``via`` lists the
+    vertices from the second on. Pairs that meet in a busy vertex, such as a hub, are left
+    out, as their number grows with the square of its edges. Of equal ends the least
+    step is kept, in the order of routes.
+    """
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("src").alias("node"), F.lit(1).alias("leaves")), F.struct(F.col("dst").alias("node"), F.lit(0).alias("leaves"))
+    )).alias("end")).groupBy("end.node").agg(F.sum("end.leaves").alias("out"), F.count(F.lit(1)).alias("all"))
+    calm = ends.where(F.col("out") * (F.col("all") - F.col("out")) <= WAYS_THROUGH).select("node")
+    first = edges.join(calm, F.col("dst") == F.col("node")).select("src", "node", F.col("weight").alias("one"))
+    pairs = first.join(edges.select(F.col("src").alias("node"), "dst", "weight"), "node").where("src <> dst").select(
+        "src", "dst", F.struct((F.col("one") + F.col("weight")).alias("weight"), F.lit(2).alias("hops"), F.array("node", "dst").alias("via")).alias("step"))
+    single = edges.select("src", "dst", F.struct("weight", F.lit(1).alias("hops"), F.array("dst").alias("via")).alias("step"))
+    return single.unionByName(pairs).groupBy("src", "dst").agg(F.min("step").alias("step")).select("src", "dst", "step.*")
+
+
 def _sources_frame(spark: SparkSession, sources) -> DataFrame:
     if isinstance(sources, DataFrame):
         return sources.select(F.col(sources.columns[0]).cast("string").alias("source"))
@@ -96,14 +118,17 @@ def edge_slices(links: DataFrame, slice_edges: int = SLICE_EDGES) -> DataFrame:
 def relax_edges(frontier: DataFrame, graph: DataFrame, with_paths: bool = True) -> DataFrame:
     """Extend every frontier route by each out-edge: candidates (source, node, best).
 
-    If ``graph`` is cut into slices, ``frontier`` has a row for each slice of its vertex.
+    If ``graph`` is cut into slices, ``frontier`` has a row for each slice of its vertex. It may
+    consist of ``double_steps``.
     """
+    steps = "via" in graph.columns
     fields = [
         (F.col("best.distance") + F.col("weight")).alias("distance"),
-        (F.col("best.hops") + 1).alias("hops"),
+        (F.col("best.hops") + (graph["hops"] if steps else F.lit(1))).alias("hops"),
     ]
     if with_paths:
-        fields.append(F.array_append(F.col("best.path"), F.col("dst")).alias("path"))
+        onward = F.concat("best.path", "via") if steps else F.array_append(F.col("best.path"), F.col("dst"))
+        fields.append(onward.alias("path"))
     keys = frontier["node"] == graph["src"]
     if "slice" in graph.columns:
         keys &= frontier["slice"] == graph["slice"]
@@ -189,6 +214,8 @@ def shortest_path_state(
 
     A vertex with more than ``slice_edges`` out-edges has them spread over several tasks.
 
+    Unless rounds are limited or watched, each takes up to two edges at once.
+
     Rounds work on tables under the checkpoint folder, which are removed at the end; the
     result is checkpointed.
     """
@@ -210,8 +237,11 @@ def shortest_path_state(
         edge_slices(links, slice_edges).write.saveAsTable(f"{schema}.hubs")
         hubs = spark.table(f"{schema}.hubs")
         slices = F.coalesce(F.col("slices"), F.lit(1))
-        placed = routing_edges(links).join(hubs.withColumnRenamed("node", "src"), "src", "left").select(
-            "src", F.pmod(F.xxhash64("dst"), slices).cast("int").alias("slice"), "dst", "weight")
+        graph = routing_edges(links)
+        if max_rounds is None and on_round is None:
+            graph = double_steps(graph)
+        placed = graph.join(hubs.withColumnRenamed("node", "src"), "src", "left").withColumn(
+            "slice", F.pmod(F.xxhash64("dst"), slices).cast("int")).drop("slices")
         append_bucketed(placed.repartition(buckets, "src", "slice"), edges, ["src", "slice"], buckets)
         append_bucketed(state.repartition(buckets, "source", "node"), routes, ["source", "node"], buckets, ("round",))
         rounds = 0
