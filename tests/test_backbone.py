@@ -53,7 +53,9 @@ def test_backbone_equals_kruskal(spark, seed, nodes, edges, top):
 def test_backbone_of_a_long_chain_and_of_nothing(spark):
     """Falling weights make every vertex point the same way, the longest run of choices."""
     rows = [(f"{i:03}", f"{i + 1:03}", 500 - i) for i in range(300)]
-    assert {tuple(r) for r in cheapest_backbone(spark.createDataFrame(rows, LINK)).collect()} == set(rows)
+    # The direction of links makes no difference.
+    turned = [(b, a, w) if w % 2 else (a, b, w) for a, b, w in rows]
+    assert {tuple(r) for r in cheapest_backbone(spark.createDataFrame(turned, LINK)).collect()} == set(rows)
     assert cheapest_backbone(spark.createDataFrame([("a", "b", None), ("c", "c", 4)], LINK)).count() == 0
 
 
