@@ -116,3 +116,20 @@ def test_salted_heavy_users_give_the_same_pairs(spark, data_dir):
     salted = R.pair_groups(ratings, slice_size=3)
     plain = R.pair_groups(ratings, slice_size=10**9)
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_lists_come_in_pair_order_however_they_are_dealt_out(spark):
+    """Movie m00 has more pairs than one task takes, so its pairs are spread over several."""
+    rows = [(f"u{u}", f"m{m:02d}", (u + m) % 10) for u in range(12) for m in range(0, 30, 1 + u % 3)]
+    groups = R.rating_groups(frame(spark, rows + rows[:5]))
+    result = R.rater_lists(groups, frame(spark, rows), task_pairs=40)
+    got = [(r.item_1, r.item_2, [tuple(x) for x in r.raters]) for r in result.collect()]
+    want = {}
+    for user in {r[0] for r in rows}:
+        own = sorted(r[1:] for r in rows + rows[:5] if r[0] == user)
+        for i, (a, x) in enumerate(own):
+            for b, y in own[i + 1:]:
+                want.setdefault((a, b), []).append((user, x, y))
+    assert got == [(*pair, sorted(raters)) for pair, raters in sorted(want.items())]
+    tasks = {r.p for r in result.select("item_1", F.spark_partition_id().alias("p")).collect() if r.item_1 == "m00"}
+    assert len(tasks) > 1
