@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairpath.functions.formatting import co_rating_line
-from pairpath.functions.ordering import with_position
+from pairpath.functions.ordering import number_in_order
 from pairpath.operators.paths import shortest_paths
 from pairpath.operators.ratings import co_ratings, histories_to_ratings, store_histories, user_histories
 from pairpath.plans.reports import write_lines, write_paths
@@ -87,7 +87,7 @@ def co_rating_job(spark: SparkSession, source, output: str, strict: bool = True,
     lines = co.select(
         "item_1", "item_2", co_rating_line(F.col("item_1"), F.col("item_2"), F.col("raters"), sep).alias("line")
     )
-    numbered = with_position(lines, [F.col("item_1"), F.col("item_2")])
+    numbered = number_in_order(lines)
     write_lines(numbered, f"{output}/job2")
     return numbered.select("item_1", "item_2", "line")
 

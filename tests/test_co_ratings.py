@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from pairpath.functions.ordering import number_in_order
 from pairpath.operators import ratings as R
 from pairpath.plans.reports import co_rating_report_lines, write_co_ratings
 from pairpath.sources.lines import read_ratings
@@ -133,3 +134,10 @@ def test_lists_come_in_pair_order_however_they_are_dealt_out(spark):
     assert got == [(*pair, sorted(raters)) for pair, raters in sorted(want.items())]
     tasks = {r.p for r in result.select("item_1", F.spark_partition_id().alias("p")).collect() if r.item_1 == "m00"}
     assert len(tasks) > 1
+
+
+def test_rows_in_order_are_numbered_as_they_lie(spark):
+    """Report lines are as large as the result, so numbering them must not sort them again."""
+    rows = spark.range(100, 0, -3, 4)
+    numbered = number_in_order(rows)
+    assert [(r.id, r.pos) for r in numbered.collect()] == [(n, i + 1) for i, n in enumerate(range(100, 0, -3))]
