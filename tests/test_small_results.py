@@ -55,3 +55,12 @@ def test_adjacency_keeps_repeats_loops_and_lone_vertices(spark):
     )
     got = {r.node: [tuple(n) for n in r.neighbors] for r in graph.adjacency_lists(links).collect()}
     assert got == {"A": [("A", 1), ("B", 2), ("B", 2)], "B": [("A", 3)], "C": [], "D": []}
+
+
+def test_sessions_get_more_tasks_as_ratings_grow(spark):
+    """Each task takes about ten ratings here, whatever the session's number of shuffle partitions."""
+    rated = spark.range(400).selectExpr(
+        "cast(id % 50 as string) user_id", "cast(id as string) movie_id", "timestamp_seconds(id * 60) rated_at")
+    sessions = stats.user_rating_sessions(rated, task_rows=10)
+    assert sessions.rdd.getNumPartitions() == 40
+    assert sessions.count() == 400
