@@ -6,7 +6,8 @@ signature in several orders, each beginning with other places. In each order, te
 signatures share the longest prefixes are neighbours and thus candidates. A region of the
 order, all signatures with one prefix, starts out four places deep and gets deeper, with more
 orders, only where it is crowded. Texts that crowd a region even at the greatest depth nearly
-all agree; they are cut into parts, each of which is compared with the first one as well.
+all agree; they are cut into parts, each of which is compared with the first one as well. This
+mostly leaves one cluster. The texts outside the region's largest one are then compared with all.
 
 1. Equal shingle sets are one set, and equal signatures are linked at once.
 2. In each region signatures that agree well enough for the wanted similarity, with a wide
@@ -190,11 +191,36 @@ def _prefixes(orders: list[np.ndarray]):
     return run
 
 
+def _apart(held: DataFrame, links: DataFrame) -> DataFrame:
+    """Parts of crowded regions in which all members meet that ``links`` don't connect yet.
+
+    ``held`` has the members ``(node, order, prefix)``. Those of a region's largest cluster needn't
+    meet each other. They and the others are cut into parts, and each part of the others is
+    compared with every part.
+    """
+    region = ["order", "prefix"]
+    members = staged(
+        held.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node")), "crowded-members")
+    largest = members.groupBy(*region, "component").agg(F.count(F.lit(1)).alias("n")).groupBy(*region).agg(
+        F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).where("main.n < n")
+    inside, outside = F.ceil(F.col("main.n") / CROWDED), F.ceil((F.col("n") - F.col("main.n")) / CROWDED)
+    cut = largest.select(*region, F.col("main.component").alias("main"), inside.alias("inside"), outside.alias("outside"))
+    mixed = F.xxhash64("node")
+    own = F.when(F.col("component") == F.col("main"), F.col("outside") + F.pmod(mixed, "inside")).otherwise(F.pmod(mixed, "outside"))
+    last = F.when(F.col("own") < F.col("outside"), F.col("outside") + F.col("inside")).otherwise(F.col("outside")) - 1
+    others = F.array_except(F.sequence(F.lit(0).cast("long"), last), F.array("own"))
+    pair = F.least("own", "other") * (F.col("inside") + F.col("outside")) + F.greatest("own", "other")
+    return (
+        members.join(broadcast_if_small(staged(cut, "mixed-regions")), region).withColumn("own", own.cast("long"))
+        .withColumn("other", F.explode(others)).select("node", F.lit(0).alias("level"), *region, pair.cast("long").alias("part"))
+    )
+
+
 def _loose_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` between ``sets(node, signature)`` whose signatures agree well."""
     first = staged(sets.groupBy("signature").agg(F.min("node").alias("node")), "signatures")
     equal = sets.join(first.withColumnRenamed("node", "b"), "signature").where("node <> b").select(F.col("node").alias("a"), "b")
-    regions, todo, levels = [], first, _levels()
+    regions, todo, levels, full = [], first, _levels(), None
     for depth, orders in enumerate(levels, 1):
         rows = todo.select("node", "signature").mapInArrow(_prefixes(orders), "node long, order int, prefix long")
         sizes = staged(rows.groupBy("order", "prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "regions")
@@ -207,17 +233,24 @@ def _loose_links(sets: DataFrame, percent: int) -> DataFrame:
         if depth < len(levels):
             todo = staged(first.join(held.select("node").distinct(), "node"), "crowded-signatures")
         else:
+            full = held.select("node", "order", "prefix")
             parts = F.ceil(F.col("n") / CROWDED)
             own = F.pmod(F.xxhash64("node"), parts)
             part = F.explode(F.when(own == 0, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(own)))
             regions.append(held.select("node", F.lit(depth).alias("level"), "order", "prefix", part.alias("part")))
     region = ["level", "order", "prefix", "part"]
-    near = (
-        reduce(DataFrame.unionByName, regions).join(first, "node")
-        .repartition(*region).sortWithinPartitions(*region)
-        .mapInArrow(_similar_signatures(_agreeing(percent), region), "a long, b long")
-    )
-    return equal.unionByName(near)
+
+    def near(parts: DataFrame) -> DataFrame:
+        return (
+            parts.join(first, "node").repartition(*region).sortWithinPartitions(*region)
+            .mapInArrow(_similar_signatures(_agreeing(percent), region), "a long, b long")
+        )
+
+    links = equal.unionByName(near(reduce(DataFrame.unionByName, regions)))
+    if full is None:
+        return links
+    links = staged(links, "loose-links")
+    return links.unionByName(near(_apart(full, links)))
 
 
 def _sets(width: int):

@@ -70,5 +70,24 @@ def test_crowded_regions_and_cut_clusters(spark, rows, monkeypatch):
     assert Counter(map(tuple, got)) == expected(rows, 4)
 
 
+def test_pairs_within_a_crowd_are_linked(spark, monkeypatch):
+    """Made-up signatures: all share many places, but only two and two agree well enough."""
+    monkeypatch.setattr(forest, "CROWDED", 4)
+    monkeypatch.setattr(forest, "DEPTHS", (4,))
+    least, draw = forest._agreeing(80), random.Random(5)
+    orders = [set(map(int, o)) for o in forest._levels()[0]]
+    # The place that only a pair shares is in no order together with three of the common ones.
+    common, extra = next(
+        (set(places[1:]), places[0]) for places in (draw.sample(range(forest.PLACES), least) for _ in range(10_000))
+        if not any(places[0] in o and o <= set(places) for o in orders))
+    assert any(o <= common for o in orders)
+    rows = []
+    for node in range(60):
+        marks = [7 if i in common else 1000 + node // 2 if i == extra else 2000 + node for i in range(forest.PLACES)]
+        rows.append((node, bytearray(b"".join(m.to_bytes(2, "little") for m in marks))))
+    links = forest._loose_links(spark.createDataFrame(rows, "node long, signature binary"), 80)
+    assert {tuple(sorted(r)) for r in links.collect()} == {(n, n + 1) for n in range(0, 60, 2)}
+
+
 def test_no_documents(spark):
     assert forest.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
