@@ -116,6 +116,17 @@ def test_multi_source_equals_single_runs(spark, data_dir):
         assert (r.distance, r.path) == exp
 
 
+def test_long_routes_with_many_equals(spark, monkeypatch):
+    """Routes are chosen among equals, but vertex sequences take no part in the search itself."""
+    rows = [(f"{'zay'[y]}{x}", f"{'zay'[y + b]}{x + a}", 1) for x in range(20) for y in range(3)
+            for a, b in ((1, 0), (0, 1)) if x + a < 20 and y + b < 3]
+    relax, carried = P.relax_edges, []
+    monkeypatch.setattr(P, "relax_edges", lambda f, g, with_paths=True: carried.append(with_paths) or relax(f, g, with_paths))
+    got = P.shortest_path_state(spark.createDataFrame(rows, "src string, dst string, weight bigint"), "z0")
+    assert {r.node: (r.distance, r.path) for r in got.collect()} == dijkstra(rows, "z0")
+    assert carried and not any(carried)
+
+
 def test_sliced_hub_and_removed_tables(spark):
     rows = [("H", f"V{i}", i + 1) for i in range(12)] + [(f"V{i}", "H", 1) for i in range(12)] + [("V0", "V9", 2)]
     links = spark.createDataFrame(rows, "src string, dst string, weight bigint")
