@@ -16,6 +16,14 @@ def test_similarity_pairs_of_a_sliced_user(spark):
     assert got == sorted(want)
 
 
+def test_tasks_follow_the_number_of_pairs(spark):
+    rows = [(f"u{u}", f"m{i:02d}", 1) for u in range(10) for i in range(20)]
+    rated = spark.createDataFrame(rows, "user_id string, movie_id string, rating int")
+    pairs = similarity._movie_pairs(rated, task_pairs=50)
+    assert pairs.count() == 1900
+    assert pairs.rdd.getNumPartitions() == 38
+
+
 def test_counts_by_hand(spark):
     """User 1 rated A twice and B three times: one self-pair of A, three of B, six of A and B."""
     rows = [("1", "A", 5), ("1", "A", 5), ("1", "B", 1), ("1", "B", 2), ("1", "B", 2), ("2", "A", 3), ("2", "B", 4), ("3", "A", None)]
