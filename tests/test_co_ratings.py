@@ -136,6 +136,15 @@ def test_lists_come_in_pair_order_however_they_are_dealt_out(spark):
     assert len(tasks) > 1
 
 
+def test_movies_travel_as_numbers(spark, monkeypatch):
+    rows = [("u1", "é", 1), ("u1", "10", 2), ("u1", "9", 3), ("u2", "9", 4), ("u2", "é", 5)]
+    store, kept = R.stored, {}
+    monkeypatch.setattr(R, "stored", lambda df, name: kept.setdefault(name, store(df, name)))
+    got = [(r.item_1, r.item_2, [tuple(x) for x in r.raters]) for r in R.co_ratings(frame(spark, rows)).collect()]
+    assert got == [("10", "9", [("u1", 2, 3)]), ("10", "é", [("u1", 2, 1)]), ("9", "é", [("u1", 3, 1), ("u2", 4, 5)])]
+    assert "string" not in kept["histories"].schema["items"].dataType.simpleString()
+
+
 def test_rows_in_order_are_numbered_as_they_lie(spark):
     """Report lines are as large as the result, so numbering them must not sort them again."""
     rows = spark.range(100, 0, -3, 4)
