@@ -127,6 +127,15 @@ def test_long_routes_with_many_equals(spark, monkeypatch):
     assert carried and not any(carried)
 
 
+def test_steps_of_a_search_for_distances_name_no_vertices_between(spark, monkeypatch):
+    relax, fields = P.relax_edges, set()
+    monkeypatch.setattr(P, "relax_edges", lambda f, g, with_paths=True: fields.update(g.columns) or relax(f, g, with_paths))
+    got = P.shortest_path_state(edges_of(spark, "A,B,1 B,C,1 C,D,1 A,D,5 A,C,2"), "A")
+    assert {r.node: (r.distance, r.path) for r in got.collect()} == {
+        "A": (0, ["A"]), "B": (1, ["A", "B"]), "C": (2, ["A", "C"]), "D": (3, ["A", "C", "D"])}
+    assert fields == {"src", "dst", "weight", "hops", "slice"}
+
+
 def test_sliced_hub_and_removed_tables(spark):
     rows = [("H", f"V{i}", i + 1) for i in range(12)] + [(f"V{i}", "H", 1) for i in range(12)] + [("V0", "V9", 2)]
     links = spark.createDataFrame(rows, "src string, dst string, weight bigint")
