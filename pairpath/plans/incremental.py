@@ -6,8 +6,7 @@ split, batched or interrupted:
 
 * current ratings and histories are tables with one row per key, of which a batch replaces what
   it touches; what each day of arrival held is noted with them;
-* co-ratings keep, per touched user, all of the user's entries with the batch's number, and
-  the greatest number counts.
+* co-ratings add the pairs that a batch's ratings make with each other and with earlier ones.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairpath.functions.current import recency_key
-from pairpath.operators.ratings import pair_groups
+from pairpath.operators.ratings import user_slices
 from pairpath.plans.store import Store
 from pairpath.session import cut_lineage
 from pairpath.sources.lines import ingest_rating_lines
@@ -122,33 +121,50 @@ def histories_upsert(spark: SparkSession, ratings: DataFrame, path: str, cuts: S
 
 # Incremental co-ratings ------------------------------------------------------------------
 
-_ENTRIES = ("item_1 string, item_2 string, user_id string, rating_1 int, rating_2 int, copies bigint, number bigint")
-_CO = "item_1 string, item_2 string, raters array<struct<user_id:string,rating_1:int,rating_2:int>>"
+# Files whose batches are worked on together; each batch is still committed on its own.
+FILES_AT_ONCE = 1000
 
+_PAIRS = "item_1 string, item_2 string, user_id string, rating_1 int, rating_2 int, copies bigint"
 
-def apply_co_rating_files(spark: SparkSession, path: str, lines: DataFrame, files: Sequence[str]) -> None:
-    """Apply landed files: their ratings, and all pairs of the users they touch."""
+
+def new_pairs(ratings: DataFrame) -> DataFrame:
+    """The pair rows that batches add: ``(item_1, item_2, user_id, rating_1, rating_2, copies, batch)``.
+
+    ``ratings`` have the ``batch`` they came with, 0 for those that are paired with each other
+    already. A pair belongs to the later batch of its two ratings.
+    """
+    groups = ratings.groupBy("user_id", "movie_id", "rating", "batch").agg(F.count(F.lit(1)).alias("copies"))
+    # Few ratings make many pairs, so they are spread out whatever their size.
+    tasks = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    a, b, keys = user_slices(groups, ["movie_id", "rating", "batch"], tasks=tasks)
+    first, second = (F.struct(f"{side}.movie_id", f"{side}.rating", f"{side}.batch") for side in "ab")
+    batch = F.greatest("a.batch", "b.batch")
+    copies = F.when(first == second, F.col("a.copies") * (F.col("a.copies") - 1) / 2).otherwise(
+        F.col("a.copies") * F.col("b.copies")).cast("bigint")
+    return a.join(b, keys & (first <= second) & (batch > 0)).select(
+        F.col("a.movie_id").alias("item_1"), F.col("b.movie_id").alias("item_2"), F.col("a.user_id").alias("user_id"),
+        F.col("a.rating").alias("rating_1"), F.col("b.rating").alias("rating_2"), copies.alias("copies"), batch.alias("batch"),
+    ).where("copies > 0")
+
+
+def apply_co_rating_files(spark: SparkSession, path: str, lines: DataFrame, batches: Sequence[Sequence[str]]) -> None:
+    """Apply batches of landed files: their ratings, and the pairs these make with each other and earlier ones."""
     store = Store(spark, path)
-    number = store.latest()["number"] + 1
-    ratings, quarantine = ingest_rating_lines(lines.where(F.col("file_name").isin(list(files))), strict=False)
-    new = cut_lineage(ratings.select("user_id", "movie_id", "rating"))
-    users = new.select("user_id").distinct()
-    past = store.read("ratings", _RATINGS).join(users, "user_id", "left_semi")
-    entries = pair_groups(past.unionByName(new)).select(
-        "item_1", "item_2", "user_id", "rating_1", "rating_2", F.col("copies").cast("bigint").alias("copies"),
-        F.lit(number).cast("bigint").alias("number"),
-    )
-    store.commit({"ratings": new, "entries": entries, "quarantine": quarantine}, names=files)
+    files = F.broadcast(spark.createDataFrame(
+        [(name, number) for number, names in enumerate(batches, 1) for name in names], "file_name string, batch int"))
+    ratings, quarantine = ingest_rating_lines(lines.join(files, "file_name", "left_semi"), strict=False)
+    new = cut_lineage(ratings.join(files, "file_name").select("user_id", "movie_id", "rating", "batch"))
+    past = store.read("ratings", _RATINGS).join(new.select("user_id").distinct(), "user_id", "left_semi")
+    pairs = new_pairs(past.withColumn("batch", F.lit(0)).unionByName(new))
+    store.commit({"ratings": new, "pairs": pairs, "quarantine": quarantine.join(files, "file_name")}, batches=batches)
 
 
 def stored_co_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """Every pair with its raters, from each user's most recent entries."""
-    entries = Store(spark, path).read("entries", _ENTRIES)
-    last = entries.groupBy("user_id").agg(F.max("number").alias("number"))
+    """Every pair with its raters, from the pair rows of all batches."""
     rater = F.struct("user_id", "rating_1", "rating_2")
-    return entries.join(last, ["user_id", "number"]).groupBy("item_1", "item_2").agg(
-        F.sort_array(F.flatten(F.collect_list(F.array_repeat(rater, F.col("copies").cast("int"))))).alias("raters")
-    )
+    repeated = Store(spark, path).read("pairs", _PAIRS).select(
+        "item_1", "item_2", F.explode(F.array_repeat(rater, F.col("copies").cast("int"))).alias("rater"))
+    return repeated.groupBy("item_1", "item_2").agg(F.sort_array(F.collect_list("rater")).alias("raters"))
 
 
 def co_rating_incremental(spark: SparkSession, lines: DataFrame, path: str,
@@ -160,12 +176,16 @@ def co_rating_incremental(spark: SparkSession, lines: DataFrame, path: str,
     store, done = Store(spark, path), 0
     landed = cut_lineage(lines.select("file_name").distinct())
     while max_batches is None or done < max_batches:
+        together = max(1, FILES_AT_ONCE // files_per_batch)
+        if max_batches is not None:
+            together = min(together, max_batches - done)
         waiting = landed.join(store.names(), F.col("file_name") == F.col("name"), "left_anti")
-        files = [r[0] for r in waiting.orderBy("file_name").limit(files_per_batch).collect()]
+        files = [r[0] for r in waiting.orderBy("file_name").limit(files_per_batch * together).collect()]
         if not files:
             break
-        apply_co_rating_files(spark, path, lines, files)
-        done += 1
+        batches = [files[i:i + files_per_batch] for i in range(0, len(files), files_per_batch)]
+        apply_co_rating_files(spark, path, lines, batches)
+        done += len(batches)
     return stored_co_ratings(spark, path)
 
 

@@ -111,3 +111,34 @@ def test_a_stop_before_the_commit_leaves_nothing_behind(spark, out_dir, monkeypa
     monkeypatch.setattr(Store, "commit", commit)
     assert inc.stored_co_ratings(spark, path).count() == 1
     assert inc.co_rating_incremental(spark, file_lines(spark, 1, 2, 3), path).count() == 3
+
+
+def test_many_files_share_parts_and_keep_their_commits(spark, out_dir, monkeypatch):
+    path = os.path.join(out_dir, "shared")
+    put = Store._put
+
+    def stop_at_the_fourth(self, last, *rest):
+        if last["number"] == 3:
+            raise InterruptedError
+        return put(self, last, *rest)
+
+    monkeypatch.setattr(Store, "_put", stop_at_the_fourth)
+    with pytest.raises(InterruptedError):
+        inc.co_rating_incremental(spark, file_lines(spark, *range(6)), path)
+    monkeypatch.setattr(Store, "_put", put)
+    # The first three files are committed: three movies of one user.
+    assert inc.stored_co_ratings(spark, path).count() == 3
+    assert inc.co_rating_incremental(spark, file_lines(spark, *range(6)), path).count() == 15
+    last = Store(spark, path).latest()
+    assert last["number"] == 6 and all(len(parts) == 2 for parts in last["parts"].values())
+
+
+def test_repeats_of_a_rating_in_several_files(spark, out_dir):
+    """Made-up lines: one user gives the same rating twice in each file."""
+    lines = spark.createDataFrame(
+        [(f"part-{i}", n, f"u::{movie}::1") for i in range(3) for n, movie in enumerate("aab")],
+        "file_name string, line_no bigint, line string")
+    valid, _ = ingest_rating_lines(lines)
+    path = os.path.join(out_dir, "repeats")
+    inc.co_rating_incremental(spark, lines, path, max_batches=2)
+    assert same(inc.co_rating_incremental(spark, lines, path), R.co_ratings(valid))
