@@ -4,8 +4,9 @@ Each batch adds parts to a :class:`~pairpath.plans.store.Store` and is committed
 together with what it covered, so files and rows are applied exactly once however runs are
 split, batched or interrupted:
 
-* current ratings and histories are tables with one row per key, of which a batch replaces what
-  it touches; what each day of arrival held is noted with them;
+* histories are a table with one row per user, of which a batch replaces what it touches;
+* current ratings add each batch's most recent ones, and are merged when they are read;
+* with both it is noted what each day of arrival held;
 * co-ratings add the pairs that a batch's ratings make with each other and with earlier ones.
 """
 
@@ -62,13 +63,24 @@ def _most_recent(rows: DataFrame) -> DataFrame:
 
 
 def merge_latest(store: Store, batch: DataFrame, notes: dict | None = None) -> None:
-    """Merge one batch of ratings; batches may come in any order, and again."""
+    """Merge one batch of ratings; batches may come in any order, and again.
+
+    A batch is added as a part with one row per user and movie. Rewriting the table for every batch
+    would move all earlier ratings each time.
+    """
     rated = batch.where(F.col("rating").isNotNull())
     best = _most_recent(rated.select("user_id", "movie_id", recency_key().alias("w")))
-    store.upsert("latest", best, ["user_id", "movie_id"], notes, lambda old, new: _most_recent(old.unionByName(new)))
+    if store.crowded("latest"):
+        best = _most_recent(store.read("latest", _LATEST).unionByName(best))
+        store.commit({"latest": best}, notes=notes, replace=["latest"])
+    else:
+        store.commit({"latest": best}, notes=notes)
 
 
 def current_ratings(store: Store) -> DataFrame:
+    """Each user's current rating of each movie; parts that batches added are merged once, into one part."""
+    if len(store.latest()["parts"].get("latest", [])) > 1:
+        store.commit({"latest": _most_recent(store.read("latest", _LATEST))}, replace=["latest"])
     return store.read("latest", _LATEST).select(
         "user_id", "movie_id", F.col("w.rating").alias("rating"), F.col("w.rated_at").alias("rated_at")
     )

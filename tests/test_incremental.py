@@ -142,3 +142,13 @@ def test_repeats_of_a_rating_in_several_files(spark, out_dir):
     path = os.path.join(out_dir, "repeats")
     inc.co_rating_incremental(spark, lines, path, max_batches=2)
     assert same(inc.co_rating_incremental(spark, lines, path), R.co_ratings(valid))
+
+
+def test_batches_do_not_rewrite_current_ratings(spark, ratings, out_dir):
+    store = Store(spark, os.path.join(out_dir, "added"))
+    inc.merge_latest(store, ratings.where("ingested_at < '2025-01-01'"))
+    first = store.latest()["parts"]["latest"]
+    inc.merge_latest(store, ratings.where("ingested_at >= '2025-01-01'"))
+    assert store.latest()["parts"]["latest"][:-1] == first
+    assert same(inc.current_ratings(store), stats.latest_ratings(ratings).drop("versions"))
+    assert len(store.latest()["parts"]["latest"]) == 1
